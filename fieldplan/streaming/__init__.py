@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Planning is a monthly batch that recomputes every stage from the extracts, so
+there are no continuous operators; the batch jobs in ``fieldplan.plans`` are
+the only way in.
+"""
