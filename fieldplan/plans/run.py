@@ -3,7 +3,7 @@
 ``PlanRun`` wires the operators together and builds each stage at most once
 per run.  Stages that several later steps read (the series-month table, the
 account run rates, the growth ladder, the opportunity table, the scored
-planning lines and the account allocation) are checkpointed into the shared
+planning lines and the account allocation) are written as Parquet into the shared
 work folder named by ``spark.checkpoint.dir``.  That cuts the lineage, so a
 lost executor recomputes from the last checkpoint, stops every consumer from
 rescanning the spine, and keeps the optimizer from re-planning the shared
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldplan.config import DEFAULT_CONFIG, PlanConfig
 from fieldplan.functions.numeric import SERIES
 from fieldplan.operators import actions, forecast, opportunity, report, seasonality, segments
-from fieldplan.session import work_dir
+from fieldplan.session import fresh_path
 from fieldplan.sources.tables import load_sales_spine, read_table
 
 
@@ -33,11 +33,13 @@ class PlanRun:
         self.run_date = run_date or config.run_date
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a shared stage as Parquet under the work folder and read it back."""
         if not self.materialize:
             return df
-        work_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = fresh_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # Inputs -----------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -53,7 +55,7 @@ class PlanRun:
 
     @cached_property
     def series_months(self) -> DataFrame:
-        return self._keep(opportunity.series_months(self.spine))
+        return self._keep(opportunity.series_months(self.spine), "series_months")
 
     # Segments ----------------------------------------------------------------
     @cached_property
@@ -66,7 +68,7 @@ class PlanRun:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return self._keep(segments.account_run_rate(self.profile, self.config.trailing_months))
+        return self._keep(segments.account_run_rate(self.profile, self.config.trailing_months), "run_rates")
 
     @cached_property
     def outliers(self) -> DataFrame:
@@ -86,7 +88,7 @@ class PlanRun:
 
     @cached_property
     def banded(self) -> DataFrame:
-        return self._keep(segments.quartile_band(self.assorted, self.config))
+        return self._keep(segments.quartile_band(self.assorted, self.config), "banded_accounts")
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -102,7 +104,7 @@ class PlanRun:
 
     @cached_property
     def ladder(self) -> DataFrame:
-        return self._keep(segments.growth_ladder(self.segments))
+        return self._keep(segments.growth_ladder(self.segments), "growth_ladder")
 
     # Seasonality and opportunity ---------------------------------------------
     @cached_property
@@ -132,7 +134,8 @@ class PlanRun:
     @cached_property
     def opportunity(self) -> DataFrame:
         return self._keep(
-            opportunity.opportunity_table(self.series_months, self.spine, self.ladder, self.as_of, self.config)
+            opportunity.opportunity_table(self.series_months, self.spine, self.ladder, self.as_of, self.config),
+            "opportunity",
         )
 
     # Forecast ----------------------------------------------------------------
@@ -157,7 +160,7 @@ class PlanRun:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(actions.score_lines(self.plan, self.run_date, self.config))
+        return self._keep(actions.score_lines(self.plan, self.run_date, self.config), "scored_lines")
 
     @cached_property
     def allocated(self) -> DataFrame:
@@ -169,7 +172,7 @@ class PlanRun:
 
     @cached_property
     def eligibility(self) -> DataFrame:
-        return self._keep(actions.action_eligibility(self.rollup, self.table("prior_pool"), self.config))
+        return self._keep(actions.action_eligibility(self.rollup, self.table("prior_pool"), self.config), "eligibility")
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -177,7 +180,7 @@ class PlanRun:
 
     @cached_property
     def account_actions(self) -> DataFrame:
-        return self._keep(actions.account_action(self.samples))
+        return self._keep(actions.account_action(self.samples), "account_actions")
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -190,7 +193,7 @@ class PlanRun:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        ranked = self._keep(actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config)))
+        ranked = self._keep(actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config)), "ranked_lines")
         counts = actions.territory_account_counts(ranked)
         return ranked.join(counts, "territory", "left")
 
