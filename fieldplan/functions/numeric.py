@@ -40,6 +40,7 @@ def exact_sum(c) -> Column:
 
 
 def is_lapsed(status="status") -> Column:
+    """Status exactly Lost or Long term lost."""
     return col(status).isin(*LAPSED)
 
 

@@ -5,10 +5,10 @@ scored within territory, education goes to the best lines up to a share of a
 territory's candidate accounts, samples to at most a fixed number of accounts
 per territory, and every line gets an action, flags, a label and ranks.
 
-Territory totals (maximum raw score, candidate counts, sample winners) are
-grouped aggregates joined back rather than territory-wide windows, so they
-are combined map-side; the fixed sample cap uses a literal top-k filter that
-Spark pre-limits per partition before the shuffle.
+Scoring partitions the planning rows by territory once and runs every
+territory-level window on that partitioning.  Candidate counts and sample
+winners are grouped aggregates joined back; the fixed sample cap uses a
+literal top-k filter that Spark pre-limits per partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -87,9 +87,8 @@ def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataF
         F.lit(0.0)
     )
     raw = (F.col("base") + bonus) * F.cbrt(F.greatest(F.col("monthly_opportunity"), F.lit(0.0)))
-    scored = df.withColumn("raw_score", raw)
-    best = scored.groupBy("territory").agg(F.max("raw_score").alias("territory_max_raw"))
-    scored = join_on(scored, best, ["territory"], "left")
+    best = F.max("raw_score").over(Window.partitionBy("territory"))
+    scored = df.withColumn("raw_score", raw).withColumn("territory_max_raw", best)
     norm = F.when(F.col("territory_max_raw") > 0, 100.0 * F.col("raw_score") / F.col("territory_max_raw")).otherwise(
         F.lit(0.0)
     )
@@ -282,8 +281,13 @@ def territory_account_counts(df: DataFrame) -> DataFrame:
 
 
 def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Planning rows with recency, policy, features, percentile and education scores."""
-    lines = contact_policy(action_recency(plan, run_date, config))
+    """Planning rows with recency, policy, features, percentile and education scores.
+
+    Rows are hash-partitioned by territory once; the percentile windows
+    (territory, tier group) and the territory maximum all reuse that one
+    shuffle.
+    """
+    lines = contact_policy(action_recency(plan.repartition("territory"), run_date, config))
     return education_score(percentile_scores(score_features(lines)), config)
 
 

@@ -47,9 +47,9 @@ def forecast_scaffold(spine: DataFrame, ladder: DataFrame, T: date, horizon: int
     )
 
 
-def latest_status(sm: DataFrame) -> DataFrame:
+def latest_status(labels: DataFrame) -> DataFrame:
     """Line and account labels from each series' latest month (greatest of each if rows disagree)."""
-    return sm.groupBy(*SERIES).agg(
+    return labels.groupBy(*SERIES).agg(
         F.max(F.struct("month", "status")).alias("s"),
         F.max(F.struct("month", "account_status")).alias("a"),
     ).select(*SERIES, F.col("s.month").alias("latest_month"), F.col("s.status").alias("status"),
@@ -93,15 +93,34 @@ def account_curves(acct_seasonality: DataFrame) -> DataFrame:
     )
 
 
-def series_features(sm: DataFrame, opportunity: DataFrame, acct_seasonality: DataFrame, T: date,
-                    horizon: int = 12) -> DataFrame:
+def series_features(sm: DataFrame, labels: DataFrame, opportunity: DataFrame, acct_seasonality: DataFrame,
+                    T: date, horizon: int = 12) -> DataFrame:
     """One row per series with everything the forecast reads at series grain."""
     opp = opportunity.select(*SERIES, "opportunity", "opportunity_volume", "avg_sales", "avg_volume")
-    feats = join_on(latest_status(sm), last_year_by_horizon(sm, T, horizon), SERIES, "left")
+    feats = join_on(latest_status(labels), last_year_by_horizon(sm, T, horizon), SERIES, "left")
     feats = join_on(feats, opp, SERIES, "left")
     return join_on(feats, account_curves(acct_seasonality), SERIES, "left")
 
 
+def phase_opportunity(status, expected_12m, opp_12m, ly, peer, own, peer_weight: float = 0.5):
+    """One forecast month's opportunity, floored at 0.
+
+    Lapsed lines: the expected monthly value net of last year's actuals.
+    Never-bought lines: the twelve-month opportunity spread by the peer curve.
+    Others: spread by an even blend of the peer and the account's own curve.
+    """
+    def c(x):
+        return F.col(x) if isinstance(x, str) else x
+
+    st = c(status)
+    raw = (
+        F.when(is_lapsed(st), c(expected_12m) / 12.0 - c(ly))
+        .when(st == "Never happened", c(opp_12m) * c(peer))
+        .otherwise(c(opp_12m) * (peer_weight * c(peer) + (1.0 - peer_weight) * c(own)))
+    )
+    return F.greatest(raw, F.lit(0.0))
+
+
 def forecast_rows(spine: DataFrame, ladder: DataFrame, features: DataFrame, peer_curve: DataFrame, T: date,
                   horizons=range(1, 13), config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly opportunity per scaffold row, spread by peer and own seasonality, floored at 0.
@@ -134,17 +153,8 @@ def forecast_rows(spine: DataFrame, ladder: DataFrame, features: DataFrame, peer
         "ly_month_sales": F.coalesce(ly["sales"], F.lit(0.0)),
         "ly_month_volume": F.coalesce(ly["volume"], F.lit(0.0)),
     })
-    w = config.peer_weight
-    lapsed = is_lapsed("status")
-    never = F.col("status") == "Never happened"
-
     def monthly(expected_12m, opp_12m, ly, peer, own_share):
-        raw = (
-            F.when(lapsed, expected_12m / 12.0 - F.col(ly))
-            .when(never, opp_12m * F.col(peer))
-            .otherwise(opp_12m * (w * F.col(peer) + (1.0 - w) * F.col(own_share)))
-        )
-        return F.greatest(raw, F.lit(0.0))
+        return phase_opportunity("status", expected_12m, opp_12m, ly, peer, own_share, config.peer_weight)
 
     rows = rows.withColumns({
         "expected_12m_sales": (F.col("opp") + F.col("avg_s")) * 12.0,

@@ -1,10 +1,11 @@
 """Opportunity sizing: how much more each account line could sell per month.
 
-Everything starts from ``series_months``, one grouped pass that collapses the
-spine to one row per series and month with exact decimal sums, row counts and
-the month's labels.  Invoice-level accounts, repeats and correction rows are
-merged there by a map-side partial aggregation, so no later join or window
-sees more than one row per series and month.  Month ranges are literal dates
+Everything starts from two hash-aggregated passes over the spine:
+``series_months`` (one row per series and month with exact decimal sums and
+row counts) and ``series_month_labels`` (row counts per series, month and
+label).  Invoice-level accounts, repeats and correction rows are merged there
+by map-side partial aggregation, so no later join or window sees more than a
+few rows per series and month.  Month ranges are literal dates
 relative to the latest data month ``T`` so they prune the scan.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldplan.config import DEFAULT_CONFIG, PlanConfig
 from fieldplan.functions.joins import join_on
-from fieldplan.functions.numeric import BUYING, SERIES, add_months, exact_sum, half_up, is_lapsed, ratio
+from fieldplan.functions.numeric import BUYING, LAPSED, SERIES, add_months, exact_sum, half_up, is_lapsed, ratio
 
 
 def as_of_month(spine: DataFrame) -> DataFrame:
@@ -31,7 +32,11 @@ def as_of_value(spine: DataFrame) -> date:
 
 
 def series_months(spine: DataFrame) -> DataFrame:
-    """One row per series and month with exact sums, counts and labels."""
+    """One row per series and month with exact sums and counts.
+
+    Only fixed-width aggregates are used, so Spark combines them in a hash
+    aggregate map-side; the month's labels live in ``series_month_labels``.
+    """
     buying = F.col("status").isin(*BUYING)
     return spine.groupBy(*SERIES, "month").agg(
         exact_sum("sales").alias("sales"),
@@ -42,11 +47,18 @@ def series_months(spine: DataFrame) -> DataFrame:
         exact_sum(F.when(buying, F.col("sales"))).alias("buying_sales"),
         exact_sum(F.when(buying, F.col("volume"))).alias("buying_volume"),
         F.count(F.when(buying, F.lit(1))).alias("buying_rows"),
-        F.max("status").alias("status"),
-        F.max("account_status").alias("account_status"),
     )
 
 
+def series_month_labels(spine: DataFrame) -> DataFrame:
+    """Row counts per series, month, line status and account status.
+
+    The labels are grouping keys here, which keeps the pass a hash aggregate;
+    the result has a handful of rows per series and month.
+    """
+    return spine.groupBy(*SERIES, "month", "status", "account_status").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _in_months(T: date, back_from: int, back_to: int):
     """Months from T - back_from to T - back_to, both ends included."""
     return F.col("month").between(F.lit(add_months(T, -back_from)), F.lit(add_months(T, -back_to)))
@@ -109,24 +121,24 @@ def peer_benchmark(avgs: DataFrame, ladder: DataFrame, config: PlanConfig = DEFA
     return grouped.withColumn("peer_share", ratio(F.col("peer_avg"), F.sum("peer_avg").over(w)))
 
 
-def status_at(sm: DataFrame, T: date) -> DataFrame:
+def status_at(labels: DataFrame, T: date) -> DataFrame:
     """Each series' status in exactly month T (the greatest if rows disagree)."""
-    return sm.filter(F.col("month") == F.lit(T)).select(*SERIES, "status")
+    return labels.filter(F.col("month") == F.lit(T)).groupBy(*SERIES).agg(F.max("status").alias("status"))
 
 
-def lapse_start(spine: DataFrame) -> DataFrame:
+def lapse_start(labels: DataFrame) -> DataFrame:
     """First month of a lasting lapse per series.
 
     Rows are ordered by month, then status.  A lapsed row qualifies when the
     next row is lapsed too; two lapsed rows with the same label in one month
-    therefore qualify on their own.  Rows are first counted per series, month
-    and status, which keeps the window at a few rows per series and month.
+    therefore qualify on their own.  Working from row counts per series,
+    month and status keeps the window at a few rows per series and month.
     """
-    counted = spine.groupBy(*SERIES, "month", "status").agg(F.count(F.lit(1)).alias("n"))
+    counted = labels.groupBy(*SERIES, "month", "status").agg(F.sum("n").alias("n"))
     w = Window.partitionBy(*SERIES).orderBy("month", "status")
     nxt = F.lead("status").over(w)
     flagged = counted.withColumn(
-        "lasting", is_lapsed("status") & ((F.col("n") > 1) | F.coalesce(nxt.isin("Lost", "Long term lost"), F.lit(False)))
+        "lasting", is_lapsed("status") & ((F.col("n") > 1) | F.coalesce(nxt.isin(*LAPSED), F.lit(False)))
     )
     return flagged.filter("lasting").groupBy(*SERIES).agg(F.min("month").alias("lapse_start"))
 
@@ -164,7 +176,7 @@ def yoy_trend(avgs: DataFrame, prior: DataFrame) -> DataFrame:
                          trend("avg_volume", "ly_volume").alias("volume_trend"))
 
 
-def opportunity_table(sm: DataFrame, spine: DataFrame, ladder: DataFrame, T: date,
+def opportunity_table(sm: DataFrame, labels: DataFrame, ladder: DataFrame, T: date,
                       config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per series: features and the unrealised monthly sales (the opportunity).
 
@@ -181,8 +193,8 @@ def opportunity_table(sm: DataFrame, spine: DataFrame, ladder: DataFrame, T: dat
     segs = ladder.select("account_id", "tier_group", "sales_size")
 
     features = join_on(mix.join(segs, "account_id"), peers, ["tier_group", "sales_size", "category", "species"], "left")
-    features = join_on(features, status_at(sm, T), SERIES, "left")
-    features = join_on(features, pre_lapse_baseline(sm, lapse_start(spine), config), SERIES, "left")
+    features = join_on(features, status_at(labels, T), SERIES, "left")
+    features = join_on(features, pre_lapse_baseline(sm, lapse_start(labels), config), SERIES, "left")
     features = join_on(features, prior_year_average(sm, T, config), SERIES, "left")
     features = join_on(features, top, SERIES, "left").withColumns({
         "is_top": F.coalesce("is_top", F.lit(False)),
@@ -218,7 +230,7 @@ OPPORTUNITY_COLUMNS = [
 ]
 
 
-def account_opportunity(sm: DataFrame, spine: DataFrame, ladder: DataFrame, T: date,
+def account_opportunity(sm: DataFrame, labels: DataFrame, ladder: DataFrame, T: date,
                         config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The opportunity table as stored: one row per account line."""
-    return opportunity_table(sm, spine, ladder, T, config).select(*OPPORTUNITY_COLUMNS)
+    return opportunity_table(sm, labels, ladder, T, config).select(*OPPORTUNITY_COLUMNS)

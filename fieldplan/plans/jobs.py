@@ -142,7 +142,7 @@ def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_at_month(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return opportunity.status_at(run.series_months, run.as_of)
+    return opportunity.status_at(run.labels, run.as_of)
 
 
 def lapse_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def account_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run(spark, data_dir)
-    return quality.lapsed_line_recovery(opportunity.status_at(run.series_months, run.as_of), run.baseline,
+    return quality.lapsed_line_recovery(opportunity.status_at(run.labels, run.as_of), run.baseline,
                                         run.table("action_summary"))
 
 
@@ -185,7 +185,7 @@ def forecast_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.latest_status(_run(spark, data_dir).series_months)
+    return forecast.latest_status(_run(spark, data_dir).labels)
 
 
 def same_month_last_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,10 @@ class PlanRun:
     def series_months(self) -> DataFrame:
         return self._keep(opportunity.series_months(self.spine), "series_months")
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        return self._keep(opportunity.series_month_labels(self.spine), "series_month_labels")
+
     # Segments ----------------------------------------------------------------
     @cached_property
     def window(self) -> DataFrame:
@@ -121,7 +125,7 @@ class PlanRun:
 
     @cached_property
     def lapse_starts(self) -> DataFrame:
-        return opportunity.lapse_start(self.spine)
+        return opportunity.lapse_start(self.labels)
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -134,15 +138,15 @@ class PlanRun:
     @cached_property
     def opportunity(self) -> DataFrame:
         return self._keep(
-            opportunity.opportunity_table(self.series_months, self.spine, self.ladder, self.as_of, self.config),
+            opportunity.opportunity_table(self.series_months, self.labels, self.ladder, self.as_of, self.config),
             "opportunity",
         )
 
     # Forecast ----------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return forecast.series_features(self.series_months, self.opportunity, self.account_seasonality,
-                                        self.as_of, self.config.horizon)
+        return forecast.series_features(self.series_months, self.labels, self.opportunity,
+                                        self.account_seasonality, self.as_of, self.config.horizon)
 
     def forecast_rows(self, horizons=None) -> DataFrame:
         horizons = horizons or range(1, self.config.horizon + 1)
