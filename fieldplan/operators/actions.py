@@ -111,7 +111,7 @@ def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     ).withColumn("quota", F.ceil(F.col("candidates").cast("decimal(20,0)") * F.lit(config.education_rate)).cast("bigint"))
     w = Window.partitionBy("territory", "candidate").orderBy(
         F.col("education_score").desc(), "account_id", F.col("category").asc_nulls_last(),
-        F.col("species").asc_nulls_last(),
+        F.col("species").asc_nulls_last(), F.col("tier").asc_nulls_last(),
     )
     ranked = join_on(marked.withColumn("_rank", F.row_number().over(w)), quotas.select("territory", "quota"),
                      ["territory"], "left")
@@ -258,18 +258,20 @@ def classify_opportunity(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
 
 
 def opportunity_ranks(df: DataFrame) -> DataFrame:
-    """Row numbers by opportunity within the account and within territory and line."""
+    """Row numbers by opportunity within the account and within territory and line.
+
+    The territory ranking breaks its last ties by the account ranking, so rows
+    repeated by fan-out get their two ranks in a consistent order.
+    """
     in_account = Window.partitionBy("account_id").orderBy(
         F.col("monthly_opportunity").desc(), F.col("category").asc_nulls_last(), F.col("species").asc_nulls_last(),
         F.col("territory").asc_nulls_last(), F.col("account_name").asc_nulls_last(),
     )
     in_territory = Window.partitionBy("territory", "category", "species").orderBy(
-        F.col("monthly_opportunity").desc(), "account_id", F.col("account_name").asc_nulls_last(),
+        F.col("monthly_opportunity").desc(), "account_id", F.col("account_name").asc_nulls_last(), "rank_in_account",
     )
-    return df.withColumns({
-        "rank_in_account": F.row_number().over(in_account).cast("bigint"),
-        "rank_in_territory": F.row_number().over(in_territory).cast("bigint"),
-    })
+    ranked = df.withColumn("rank_in_account", F.row_number().over(in_account).cast("bigint"))
+    return ranked.withColumn("rank_in_territory", F.row_number().over(in_territory).cast("bigint"))
 
 
 def territory_account_counts(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-FRAGMENTS = {"segment_chain", "opportunity_chain", "forecast_chain"}
+FRAGMENTS = {"segment_chain", "opportunity_chain", "forecast_chain", "plan_chain"}
 INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.MULTILINE)
 
 
