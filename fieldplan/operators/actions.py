@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fieldplan.config import DEFAULT_CONFIG, PlanConfig
 from fieldplan.functions.joins import join_on
 from fieldplan.functions.numeric import SERIES, add_months
+from fieldplan.functions.ranking import cume_dist, hot_groups, positions, split_hot
 from fieldplan.functions.rules import action_kind, classification, contact_policy_columns
 
 
@@ -79,7 +80,15 @@ def percentile_scores(df: DataFrame) -> DataFrame:
     return scored.withColumn("base", sum(F.col(c) for c in SCORED_FEATURES.values()) / 4.0)
 
 
-def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def percentile_scores_large(df: DataFrame) -> DataFrame:
+    """``percentile_scores`` for very large territories, without single-task windows."""
+    for f, out in SCORED_FEATURES.items():
+        df = cume_dist(df, ["territory", "tier_group"], f, f"_{out}").withColumn(out, 100.0 * F.col(f"_{out}")).drop(
+            f"_{out}")
+    return df.withColumn("base", sum(F.col(c) for c in SCORED_FEATURES.values()) / 4.0)
+
+
+def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, windowed: bool = True) -> DataFrame:
     """Base score plus an overdue bonus, scaled by the cube root of the opportunity,
     normalised to the territory's best line and thresholded."""
     r = F.col("months_since_education") / F.col("education_every_months")
@@ -87,8 +96,12 @@ def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataF
         F.lit(0.0)
     )
     raw = (F.col("base") + bonus) * F.cbrt(F.greatest(F.col("monthly_opportunity"), F.lit(0.0)))
-    best = F.max("raw_score").over(Window.partitionBy("territory"))
-    scored = df.withColumn("raw_score", raw).withColumn("territory_max_raw", best)
+    scored = df.withColumn("raw_score", raw)
+    if windowed:
+        scored = scored.withColumn("territory_max_raw", F.max("raw_score").over(Window.partitionBy("territory")))
+    else:
+        best = scored.groupBy("territory").agg(F.max("raw_score").alias("territory_max_raw"))
+        scored = join_on(scored, best, ["territory"], "left")
     norm = F.when(F.col("territory_max_raw") > 0, 100.0 * F.col("raw_score") / F.col("territory_max_raw")).otherwise(
         F.lit(0.0)
     )
@@ -109,12 +122,20 @@ def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     quotas = marked.groupBy("territory").agg(
         F.count_distinct(F.when(F.col("candidate"), F.col("account_id"))).alias("candidates")
     ).withColumn("quota", F.ceil(F.col("candidates").cast("decimal(20,0)") * F.lit(config.education_rate)).cast("bigint"))
-    w = Window.partitionBy("territory", "candidate").orderBy(
-        F.col("education_score").desc(), "account_id", F.col("category").asc_nulls_last(),
-        F.col("species").asc_nulls_last(), F.col("tier").asc_nulls_last(),
-    )
-    ranked = join_on(marked.withColumn("_rank", F.row_number().over(w)), quotas.select("territory", "quota"),
-                     ["territory"], "left")
+    order = [F.col("education_score").desc(), F.col("account_id").asc(), F.col("category").asc_nulls_last(),
+             F.col("species").asc_nulls_last(), F.col("tier").asc_nulls_last()]
+    hot = hot_groups(marked.filter("candidate"), ["territory"], config.hot_group_rows)
+    if hot.isEmpty():
+        w = Window.partitionBy("territory", "candidate").orderBy(*order)
+        ranked = marked.withColumn("_rank", F.row_number().over(w))
+    else:
+        large, rest = split_hot(marked, hot, ["territory"])
+        w = Window.partitionBy("territory", "candidate").orderBy(*order)
+        ranked = rest.withColumn("_rank", F.row_number().over(w)).unionByName(
+            positions(large.filter("candidate"), ["territory"], order, "_rank").unionByName(
+                large.filter("NOT candidate").withColumn("_rank", F.lit(None).cast("long")))
+        )
+    ranked = join_on(ranked, quotas.select("territory", "quota"), ["territory"], "left")
     return ranked.withColumn("selected", F.col("candidate") & (F.col("_rank") <= F.col("quota"))).drop("_rank")
 
 
@@ -257,21 +278,31 @@ def classify_opportunity(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     ))
 
 
-def opportunity_ranks(df: DataFrame) -> DataFrame:
+def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Row numbers by opportunity within the account and within territory and line.
 
     The territory ranking breaks its last ties by the account ranking, so rows
-    repeated by fan-out get their two ranks in a consistent order.
+    repeated by fan-out get their two ranks in a consistent order.  Very large
+    territories are ranked with a range-partitioned sort.
     """
     in_account = Window.partitionBy("account_id").orderBy(
         F.col("monthly_opportunity").desc(), F.col("category").asc_nulls_last(), F.col("species").asc_nulls_last(),
         F.col("territory").asc_nulls_last(), F.col("account_name").asc_nulls_last(),
     )
-    in_territory = Window.partitionBy("territory", "category", "species").orderBy(
-        F.col("monthly_opportunity").desc(), "account_id", F.col("account_name").asc_nulls_last(), "rank_in_account",
-    )
     ranked = df.withColumn("rank_in_account", F.row_number().over(in_account).cast("bigint"))
-    return ranked.withColumn("rank_in_territory", F.row_number().over(in_territory).cast("bigint"))
+    group = ["territory", "category", "species"]
+    order = [F.col("monthly_opportunity").desc(), F.col("account_id").asc(), F.col("account_name").asc_nulls_last(),
+             F.col("rank_in_account").asc()]
+    hot = hot_groups(ranked, ["territory"], config.hot_group_rows)
+    if hot.isEmpty():
+        return ranked.withColumn("rank_in_territory",
+                                 F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    large, rest = split_hot(ranked, hot, ["territory"])
+    windowed = rest.withColumn("rank_in_territory",
+                               F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    spread = positions(large, group, order, "rank_in_territory").withColumn(
+        "rank_in_territory", F.col("rank_in_territory").cast("bigint"))
+    return windowed.unionByName(spread)
 
 
 def territory_account_counts(df: DataFrame) -> DataFrame:
@@ -287,10 +318,17 @@ def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CO
 
     Rows are hash-partitioned by territory once; the percentile windows
     (territory, tier group) and the territory maximum all reuse that one
-    shuffle.
+    shuffle.  Territories above ``config.hot_group_rows`` rows are scored
+    with range-partitioned ranks and grouped maxima instead of windows.
     """
-    lines = contact_policy(action_recency(plan.repartition("territory"), run_date, config))
-    return education_score(percentile_scores(score_features(lines)), config)
+    lines = score_features(contact_policy(action_recency(plan, run_date, config)))
+    hot = hot_groups(lines, ["territory"], config.hot_group_rows)
+    if hot.isEmpty():
+        return education_score(percentile_scores(lines.repartition("territory")), config)
+    large, rest = split_hot(lines, hot, ["territory"])
+    windowed = education_score(percentile_scores(rest.repartition("territory")), config)
+    spread = education_score(percentile_scores_large(large), config, windowed=False)
+    return windowed.unionByName(spread)
 
 
 def monthly_recommendations(plan: DataFrame, directory: DataFrame, sm: DataFrame, T: date, run_date: date,
@@ -301,6 +339,6 @@ def monthly_recommendations(plan: DataFrame, directory: DataFrame, sm: DataFrame
     accounts = account_rollup(scored, directory, config)
     acted = account_action(allocate_samples(action_eligibility(accounts, prior_pool, config), config))
     lines = line_actions(acted, scored, allocated.select(*SERIES, "selected"), category_share(sm, T))
-    ranked = opportunity_ranks(classify_opportunity(lines, config))
+    ranked = opportunity_ranks(classify_opportunity(lines, config), config)
     counts = territory_account_counts(ranked)
     return ranked.join(counts, "territory", "left")

@@ -160,7 +160,7 @@ class PlanRun:
     @cached_property
     def plan(self) -> DataFrame:
         """Planning rows: the enriched forecast of month T + offset only."""
-        return self.final_rows([self.config.planning_offset])
+        return self._keep(self.final_rows([self.config.planning_offset]), "planning_rows")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -197,7 +197,9 @@ class PlanRun:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        ranked = self._keep(actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config)), "ranked_lines")
+        ranked = self._keep(
+            actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config), self.config), "ranked_lines"
+        )
         counts = actions.territory_account_counts(ranked)
         return ranked.join(counts, "territory", "left")
 
