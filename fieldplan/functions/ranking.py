@@ -63,3 +63,42 @@ def cume_dist(df: DataFrame, group_cols: list[str], value: str, out: str) -> Dat
     sizes = pos.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
     joined = join_on(join_on(pos, runs, [*group_cols, value], "inner"), sizes, group_cols, "inner")
     return joined.withColumn(out, F.col("_le") / F.col("_size")).drop("_pos", "_le", "_size")
+
+
+def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float]) -> DataFrame:
+    """Interpolated percentiles of ``value`` per group, as an array in the order of ``ps``.
+
+    Same definition as Spark's ``percentile``: position p * (n - 1) among the
+    group's non-NULL values, linear between the two neighbouring ranks.  Only
+    the rows at the wanted ranks (two per percentile) leave the sorted table.
+    """
+    vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = positions(vals, group_cols, [F.col("_v").asc()], "_pos")
+    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = sizes.select(
+        *group_cols, F.posexplode(F.array(*[F.lit(float(p)) for p in ps])).alias("_i", "_p"), "_n"
+    ).withColumn("_at", F.col("_p") * (F.col("_n") - 1).cast("double")).withColumns({
+        "_lo": F.floor("_at"), "_hi": F.ceil("_at"),
+    })
+    lo = ranked.select(*group_cols, (F.col("_pos") - 1).alias("_lo"), F.col("_v").alias("_v_lo"))
+    hi = ranked.select(*group_cols, (F.col("_pos") - 1).alias("_hi"), F.col("_v").alias("_v_hi"))
+    picked = join_on(join_on(wanted, lo, [*group_cols, "_lo"], "left"), hi, [*group_cols, "_hi"], "left")
+    result = F.when(F.col("_hi") == F.col("_lo"), F.col("_v_lo")).when(
+        F.col("_v_lo") == F.col("_v_hi"), F.col("_v_lo")).otherwise(
+        (F.col("_hi") - F.col("_at")) * F.col("_v_lo") + (F.col("_at") - F.col("_lo")) * F.col("_v_hi"))
+    per = picked.select(*group_cols, F.struct("_i", result.alias("_x")).alias("_e"))
+    return per.groupBy(*group_cols).agg(
+        F.transform(F.array_sort(F.collect_list("_e")), lambda e: e["_x"]).alias("p"))
+
+
+def group_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float],
+                      threshold: int) -> DataFrame:
+    """Per group, exact interpolated percentiles as an array ``p``.
+
+    Groups of at most ``threshold`` values use Spark's ``percentile`` (the
+    group's values meet in one task); if any group is larger, all groups use
+    the range-partitioned ranks of ``exact_percentiles``.
+    """
+    if hot_groups(df.filter(F.col(value).isNotNull()), group_cols, threshold).isEmpty():
+        return df.groupBy(*group_cols).agg(F.percentile(F.col(value), [float(p) for p in ps]).alias("p"))
+    return exact_percentiles(df, group_cols, value, ps)

@@ -4,9 +4,11 @@ Accounts are profiled over the trailing twelve months, sized against
 percentile cut-offs of their tier pool, split by category breadth, placed in a
 quartile band of their segment, and given a next growth target.
 
-All per-account figures come from one grouped pass over the trailing window;
-percentiles run over one row per account, which is far smaller than the spine,
-and the cut-off tables they produce (a handful of rows) are broadcast.
+All per-account figures come from one grouped pass over the trailing window.
+Percentiles run over one row per account, far smaller than the spine; pools
+larger than ``hot_group_rows`` are ranked with a range-partitioned sort so no
+single task holds a pool.  The cut-off tables they produce (a handful of
+rows) are broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldplan.config import DEFAULT_CONFIG, PlanConfig
-from fieldplan.functions.numeric import add_months, exact_sum, month_start, percentiles, ratio
+from fieldplan.functions.numeric import add_months, exact_sum, month_start, ratio
+from fieldplan.functions.ranking import group_percentiles
 from fieldplan.functions.rules import ABOVE, BELOW, BETWEEN, OUTLIERS, ladder, tier_group
 
 MEASURE_RATES = {"sales": "sales_rate", "volume": "volume_rate"}
@@ -97,7 +100,7 @@ def _all_pool_measures(spark) -> DataFrame:
 def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per pool and measure, the outlier cut-off: an exact interpolated percentile."""
     ps = [config.outlier_pct["AB"], config.outlier_pct["C"]]
-    found = _pool_measures(rates).groupBy("pool", "measure").agg(percentiles("rate", ps).alias("p"))
+    found = group_percentiles(_pool_measures(rates), ["pool", "measure"], "rate", ps, config.hot_group_rows)
     picked = found.select(
         "pool", "measure",
         F.when(F.col("pool") == "AB", F.col("p")[0]).otherwise(F.col("p")[1]).alias("cutoff"),
@@ -113,7 +116,7 @@ def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEF
         .join(F.broadcast(outliers), ["pool", "measure"])
         .filter(F.col("rate") < F.col("cutoff"))
     )
-    found = below.groupBy("pool", "measure").agg(percentiles("rate", list(ab) + list(c)).alias("p"))
+    found = group_percentiles(below, ["pool", "measure"], "rate", list(ab) + list(c), config.hot_group_rows)
     is_ab = F.col("pool") == "AB"
     picked = found.select(
         "pool", "measure",
@@ -177,11 +180,9 @@ def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
         (F.col("pool") == "C") & (F.col("sales_size") == "Large")
     )
     marked = sized.withColumn("eligible", F.coalesce(eligible, F.lit(False)))
-    p25 = (
-        marked.filter("eligible")
-        .groupBy("pool", "sales_size")
-        .agg(F.percentile(F.col("breadth"), float(config.assortment_pct)).alias("breadth_p25"))
-    )
+    p25 = group_percentiles(
+        marked.filter("eligible"), ["pool", "sales_size"], "breadth", [config.assortment_pct], config.hot_group_rows
+    ).select("pool", "sales_size", F.col("p")[0].alias("breadth_p25"))
     joined = marked.join(F.broadcast(p25), ["pool", "sales_size"], "left")
     assortment = (
         F.when(~F.col("eligible"), F.lit(None).cast("string"))
@@ -206,12 +207,9 @@ def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> D
     )
 
     def quartiles(label: str, rate: str, prefix: str) -> DataFrame:
-        return (
-            labelled.filter(F.col(label).isNotNull() & (F.col(label) != "Outliers"))
-            .groupBy(label)
-            .agg(percentiles(rate, [lo, hi]).alias("q"))
-            .select(label, F.col("q")[0].alias(f"{prefix}_p25"), F.col("q")[1].alias(f"{prefix}_p75"))
-        )
+        pool = labelled.filter(F.col(label).isNotNull() & (F.col(label) != "Outliers"))
+        return group_percentiles(pool, [label], rate, [lo, hi], config.hot_group_rows).select(
+            label, F.col("p")[0].alias(f"{prefix}_p25"), F.col("p")[1].alias(f"{prefix}_p75"))
 
     def band(size: str, rate: str, prefix: str):
         r = F.col(rate)

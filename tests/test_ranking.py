@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldplan.config import PlanConfig
-from fieldplan.functions.ranking import cume_dist, hot_groups, positions, split_hot
-from fieldplan.operators import actions
+from fieldplan.functions.ranking import cume_dist, exact_percentiles, hot_groups, positions, split_hot
+from fieldplan.operators import actions, segments
 from fieldplan.plans.run import PlanRun
 from tests.compare import compare, rows_of_spark
 
@@ -72,3 +72,27 @@ def test_territory_ranks_are_the_same_for_large_territories(spark, data_root):
     small = actions.opportunity_ranks(lines, PlanConfig()).select(*cols)
     large = actions.opportunity_ranks(lines, PlanConfig(hot_group_rows=1)).select(*cols)
     assert compare(rows_of_spark(large), rows_of_spark(small)) is None
+
+
+def test_exact_percentiles_match_spark_percentile(skewed):
+    ps = [0.0, 0.25, 0.33, 0.5, 0.9, 0.95, 0.97, 1.0]
+    expected = skewed.groupBy("territory").agg(F.percentile("value", ps).alias("p"))
+    got = exact_percentiles(skewed, ["territory"], "value", ps)
+    exp = {r.territory: r.p for r in expected.collect()}
+    out = {r.territory: r.p for r in got.collect()}
+    assert set(out) == {k for k, v in exp.items() if v is not None}
+    for k, values in out.items():
+        assert values == pytest.approx(exp[k], rel=1e-12, abs=1e-12)
+
+
+def test_segments_are_the_same_with_every_pool_treated_as_large(spark, data_root):
+    run = PlanRun(spark, f"{data_root}/odd")
+    rates = run.rates
+
+    def banded(config):
+        outliers = segments.outlier_cutoffs(rates, config)
+        sized = segments.size_segment(rates, outliers, segments.size_cutoffs(rates, outliers, config))
+        return segments.quartile_band(segments.assortment_segment(sized, config), config).select(
+            "account_id", "sales_size", "volume_size", "assortment", "sales_band", "volume_band")
+
+    assert compare(rows_of_spark(banded(PlanConfig(hot_group_rows=1))), rows_of_spark(banded(PlanConfig()))) is None
