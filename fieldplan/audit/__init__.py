@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldplan.config import DEFAULT_CONFIG
 from fieldplan.functions.joins import join_on
 from fieldplan.functions.numeric import half_up
+from fieldplan.functions.ranking import group_percentiles
 
 KEY = ["clinic_id", "disease_category", "species"]
 
@@ -82,9 +84,9 @@ def cap_check(report: DataFrame, cap: int = 14) -> DataFrame:
 
 def _mix(df: DataFrame, column: str, out: str) -> DataFrame:
     values = df.select(F.col(column).cast("string").alias("value")).filter(F.col("value").isNotNull())
-    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy()
-    return counts.select("value", (100.0 * F.col("n") / F.sum("n").over(w)).alias(out))
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
+    total = values.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    return counts.join(total, "_k").select("value", (100.0 * F.col("n") / F.col("_total")).alias(out))
 
 
 def compare_mix(current: DataFrame, base: DataFrame, columns=MIX_COLUMNS) -> DataFrame:
@@ -107,31 +109,37 @@ def parsed_number(column: str, df: DataFrame):
     return F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))
 
 
-def opportunity_stats(report: DataFrame) -> DataFrame:
+def opportunity_stats(report: DataFrame, large_group_rows: int = DEFAULT_CONFIG.hot_group_rows) -> DataFrame:
     """Mean, median, max, % zero and % non-zero volume of the monthly opportunity.
 
     Mode ``zero`` counts unparsable values as 0; mode ``skip`` leaves them out
-    of the statistics but keeps them in the percentage denominators.
+    of the statistics but keeps them in the percentage denominators.  The
+    median is exact; above ``large_group_rows`` values it comes from
+    range-partitioned ranks rather than one task.
     """
     x = parsed_number("monthly_opportunity", report)
     v = parsed_number("monthly_opportunity_volume", report)
     parsed = report.select(x.alias("x"), v.alias("v"))
-
-    def stats(mode: str, value) -> DataFrame:
-        return parsed.select(value.alias("y"), "x", "v").agg(
-            F.avg("y").alias("mean"),
-            F.percentile(F.col("y"), 0.5).alias("median"),
-            F.max("y").alias("max"),
-            F.count(F.when(F.col("y") == 0, F.lit(1))).alias("_zero"),
-            F.count(F.when(F.col("v").isNotNull() & (F.col("v") != 0), F.lit(1))).alias("_vol"),
-            F.count(F.lit(1)).alias("_all"),
-        ).select(
-            F.lit(mode).alias("mode"), "mean", "median", "max",
-            F.try_divide(100.0 * F.col("_zero"), F.col("_all").cast("double")).alias("pct_zero"),
-            F.try_divide(100.0 * F.col("_vol"), F.col("_all").cast("double")).alias("pct_volume"),
-        )
-
-    return stats("zero", F.coalesce(F.col("x"), F.lit(0.0))).unionByName(stats("skip", F.col("x")))
+    modes = parsed.select(
+        F.explode(F.array(
+            F.struct(F.lit("zero").alias("mode"), F.coalesce(F.col("x"), F.lit(0.0)).alias("y")),
+            F.struct(F.lit("skip").alias("mode"), F.col("x").alias("y")),
+        )).alias("m"), "v",
+    ).select("m.mode", "m.y", "v")
+    stats = modes.groupBy("mode").agg(
+        F.avg("y").alias("mean"),
+        F.max("y").alias("max"),
+        F.count(F.when(F.col("y") == 0, F.lit(1))).alias("_zero"),
+        F.count(F.when(F.col("v").isNotNull() & (F.col("v") != 0), F.lit(1))).alias("_vol"),
+        F.count(F.lit(1)).alias("_all"),
+    )
+    medians = group_percentiles(modes, ["mode"], "y", [0.5], large_group_rows).select(
+        "mode", F.col("p")[0].alias("median"))
+    return stats.join(medians, "mode", "left").select(
+        "mode", "mean", "median", "max",
+        F.try_divide(100.0 * F.col("_zero"), F.col("_all").cast("double")).alias("pct_zero"),
+        F.try_divide(100.0 * F.col("_vol"), F.col("_all").cast("double")).alias("pct_volume"),
+    )
 
 
 def top_seller_rate(report: DataFrame) -> DataFrame:
