@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder holding the extracts.
 
 Every job reads the raw tables from ``data_dir`` and returns one DataFrame with
-a fixed column list; nothing is collected.  The run date defaults to the
+a fixed column list; nothing is collected.  Passing ``run`` (a ``PlanRun`` over
+the same folder) lets several jobs share that run's materialized stages.  The run date defaults to the
 configured planning date.  Jobs that write (stage outputs, exports, snapshots)
 write to a fresh folder under the shared work folder and return what they read
 back.
@@ -25,307 +26,308 @@ from fieldplan.sources.tables import INPUT_TABLES, read_table
 SERIES_COLS = ["account_id", "category", "species"]
 
 
-def _run(spark: SparkSession, data_dir: str, **kw) -> PlanRun:
-    return PlanRun(spark, data_dir, **kw)
+def _run(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> PlanRun:
+    """The given run (sharing its stages across jobs), or a fresh one for ``data_dir``."""
+    return run if run is not None else PlanRun(spark, data_dir)
 
 
 # Loading and profiling ---------------------------------------------------------
 
-def load_sales_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).spine
+def load_sales_spine(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).spine
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return sinks.table_profile({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
 
 
-def spine_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.spine_quality_report(_run(spark, data_dir).spine)
+def spine_quality_report(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return quality.spine_quality_report(_run(spark, data_dir, run).spine)
 
 
 # Segmentation ------------------------------------------------------------------
 
-def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).window.select(
+def trailing_window(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).window.select(
         "account_id", "tier", "month", "category", "species", "sales", "volume", "status", "streak"
     )
 
 
-def latest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).profile.select("account_id", "streak")
+def latest_streak(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).profile.select("account_id", "streak")
 
 
-def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).profile.select("account_id", "tier", "sales_total", "volume_total", "breadth")
+def account_totals(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).profile.select("account_id", "tier", "sales_total", "volume_total", "breadth")
 
 
-def account_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).rates.select("account_id", "tier", "active_months", "sales_rate", "volume_rate")
+def account_run_rate(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).rates.select("account_id", "tier", "active_months", "sales_rate", "volume_rate")
 
 
-def outlier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).outliers.select("pool", "measure", "cutoff")
+def outlier_cutoffs(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).outliers.select("pool", "measure", "cutoff")
 
 
-def size_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).sizes.select("pool", "measure", "cut1", "cut2", "cut3")
+def size_cutoffs(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).sizes.select("pool", "measure", "cut1", "cut2", "cut3")
 
 
-def approx_outlier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def approx_outlier_cutoffs(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return approx_cutoffs(run.rates, run.config)
 
 
-def size_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).sized.select("account_id", "tier", "sales_size", "volume_size")
+def size_segment(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).sized.select("account_id", "tier", "sales_size", "volume_size")
 
 
-def assortment_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).assorted.select("account_id", "breadth", "assortment")
+def assortment_segment(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).assorted.select("account_id", "breadth", "assortment")
 
 
-def quartile_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).banded.select("account_id", "sales_label", "sales_band", "volume_band")
+def quartile_band(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).banded.select("account_id", "sales_label", "sales_band", "volume_band")
 
 
-def activity_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).activity
+def activity_log_clean(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).activity
 
 
-def activity_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).activity_summary
+def activity_history_summary(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).activity_summary
 
 
-def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).segments
+def account_segments(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).segments
 
 
-def growth_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).ladder
+def growth_ladder(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).ladder
 
 
 # Seasonality -------------------------------------------------------------------
 
-def account_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).account_seasonality
+def account_seasonality(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).account_seasonality
 
 
-def peer_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).peer_seasonality
+def peer_seasonality(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).peer_seasonality
 
 
 # Opportunity -------------------------------------------------------------------
 
-def as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return opportunity.as_of_month(_run(spark, data_dir).spine)
+def as_of_month(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return opportunity.as_of_month(_run(spark, data_dir, run).spine)
 
 
-def trailing_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).averages.select(*SERIES_COLS, "avg_sales", "avg_volume")
+def trailing_average(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).averages.select(*SERIES_COLS, "avg_sales", "avg_volume")
 
 
-def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def category_mix(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return opportunity.category_mix(run.averages, run.config).select(
         *SERIES_COLS, "avg_sales", "total_sales", "share_sales", "avg_volume", "total_volume", "share_volume"
     )
 
 
-def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return opportunity.top_category(_run(spark, data_dir).averages).select(*SERIES_COLS, "avg_sales")
+def top_category(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return opportunity.top_category(_run(spark, data_dir, run).averages).select(*SERIES_COLS, "avg_sales")
 
 
-def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def peer_benchmark(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return opportunity.peer_benchmark(run.averages, run.ladder, run.config)
 
 
-def status_at_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def status_at_month(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return opportunity.status_at(run.labels, run.as_of)
 
 
-def lapse_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).lapse_starts
+def lapse_start(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).lapse_starts
 
 
-def pre_lapse_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).baseline
+def pre_lapse_baseline(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).baseline
 
 
-def prior_year_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).prior_year
+def prior_year_average(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).prior_year
 
 
-def yoy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def yoy_trend(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return opportunity.yoy_trend(run.averages, run.prior_year)
 
 
-def account_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).opportunity.select(*opportunity.OPPORTUNITY_COLUMNS)
+def account_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).opportunity.select(*opportunity.OPPORTUNITY_COLUMNS)
 
 
-def lapsed_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def lapsed_line_recovery(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return quality.lapsed_line_recovery(opportunity.status_at(run.labels, run.as_of), run.baseline,
                                         run.table("action_summary"))
 
 
 # Forecast ----------------------------------------------------------------------
 
-def forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def forecast_calendar(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return forecast.forecast_calendar(spark, run.as_of, run.config.horizon)
 
 
-def forecast_scaffold(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def forecast_scaffold(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return forecast.forecast_scaffold(run.spine, run.ladder, run.as_of, run.config.horizon)
 
 
-def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.latest_status(_run(spark, data_dir).labels)
+def latest_status(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return forecast.latest_status(_run(spark, data_dir, run).labels)
 
 
-def same_month_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def same_month_last_year(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return forecast.same_month_last_year(run.series_months, run.as_of, run.config.horizon)
 
 
-def forecast_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).forecast_rows().select(*forecast.FORECAST_COLUMNS)
+def forecast_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).forecast_rows().select(*forecast.FORECAST_COLUMNS)
 
 
-def last_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def last_year_totals(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return forecast.last_year_totals(run.spine, run.series_months, run.as_of, run.config.horizon)
 
 
-def final_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).final_rows().select(*forecast.FINAL_COLUMNS)
+def final_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).final_rows().select(*forecast.FINAL_COLUMNS)
 
 
 # Scoring and allocation ----------------------------------------------------------
 
-def action_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def action_recency(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return actions.action_recency(run.table("action_summary"), run.run_date, run.config).select(
         "account_id", "territory", "days_since_visit", "days_since_education", "days_since_sample",
         "months_since_education", "months_since_sample",
     )
 
 
-def contact_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    ladder = _run(spark, data_dir).ladder.withColumn("size", F.col("sales_size"))
+def contact_policy(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    ladder = _run(spark, data_dir, run).ladder.withColumn("size", F.col("sales_size"))
     return actions.contact_policy(ladder).select(
         "account_id", "tier_group", "size", "talk_weight", "visit_weight", "visit_every_days",
         "education_every_months", "sample_every_months",
     )
 
 
-def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.score_features(_run(spark, data_dir).plan).select(
+def score_features(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return actions.score_features(_run(spark, data_dir, run).plan).select(
         *SERIES_COLS, "territory", "tier_group", "expected_6m", "growth", "trend", "new"
     )
 
 
-def percentile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).scored.select(
+def percentile_scores(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).scored.select(
         *SERIES_COLS, "territory", "pct_expected", "pct_growth", "pct_trend", "pct_new", "base"
     )
 
 
-def education_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).scored.select(*SERIES_COLS, "territory", "raw_score", "education_score")
+def education_score(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).scored.select(*SERIES_COLS, "territory", "raw_score", "education_score")
 
 
-def education_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).allocated.select(*SERIES_COLS, "territory", "quota", "selected")
+def education_allocation(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).allocated.select(*SERIES_COLS, "territory", "quota", "selected")
 
 
-def visit_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _run(spark, data_dir)
+def visit_score(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
     return actions.visit_score(run.scored, run.config)
 
 
-def account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).rollup
+def account_rollup(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).rollup
 
 
-def action_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).eligibility.select(
+def action_eligibility(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).eligibility.select(
         "account_id", "territory", "just_visited", "visit_eligible", "sample_eligible", "sample_score",
         "visit_urgency",
     )
 
 
-def sample_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).samples.select("account_id", "territory", "sample")
+def sample_allocation(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).samples.select("account_id", "territory", "sample")
 
 
-def account_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).account_actions.select("account_id", "territory", "action")
+def account_action(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).account_actions.select("account_id", "territory", "action")
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).shares
+def category_share(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).shares
 
 
-def line_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).lines.select(
+def line_actions(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).lines.select(
         "account_id", "account_name", "category", "species", "territory", "action", "education_flag",
         "sample_flag", "share",
     )
 
 
-def classify_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).recommendations.select(*SERIES_COLS, "classification")
+def classify_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).recommendations.select(*SERIES_COLS, "classification")
 
 
-def opportunity_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).recommendations.select(
+def opportunity_ranks(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).recommendations.select(
         *SERIES_COLS, "territory", "rank_in_account", "rank_in_territory"
     )
 
 
-def territory_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return actions.territory_account_counts(_run(spark, data_dir).lines)
+def territory_account_counts(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return actions.territory_account_counts(_run(spark, data_dir, run).lines)
 
 
-def monthly_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).recommendations
+def monthly_recommendations(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).recommendations
 
 
 # Report, sinks and audits -------------------------------------------------------
 
-def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).report
+def recommendation_report(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return _run(spark, data_dir, run).report
 
 
-def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_run(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """The whole monthly batch; the report is written to the work folder and read back."""
     path = fresh_path(spark, "report")
-    _run(spark, data_dir).report.write.parquet(path)
+    _run(spark, data_dir, run).report.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def attach_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_directory(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     rep = read_table(spark, data_dir, "production_report")
     return report.attach_directory(rep, read_table(spark, data_dir, "account_directory")).select(
         "clinic_id", "disease_category", "species", "account_name", "territory_code"
     )
 
 
-def explain_action(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_action(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     rep = read_table(spark, data_dir, "production_report")
     return report.explain_action(rep).select("clinic_id", "disease_category", "species", "top_flag", "reason")
 
 
-def stage_outputs_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_outputs_write(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Write every stage table of a run (Parquet plus CSV dump) and list what was stored."""
     folder = fresh_path(spark, "stages")
-    run = _run(spark, data_dir)
+    run = _run(spark, data_dir, run)
     rows = []
     for name, df in run.stages().items():
         path = sinks.write_stage(df, folder, name)
@@ -335,34 +337,34 @@ def stage_outputs_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_export(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Export the report as header CSV and read it back as text."""
-    path = sinks.export_report(report.sorted_report(_run(spark, data_dir).report), fresh_path(spark, "export"))
+    path = sinks.export_report(report.sorted_report(_run(spark, data_dir, run).report), fresh_path(spark, "export"))
     return (
         spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
 
-def run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_snapshot(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     rep = read_table(spark, data_dir, "production_report")
     return sinks.snapshot_run(rep, fresh_path(spark, "snapshot"), overwrite=False,
                               note="production export frozen as a regression baseline")
 
 
-def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_check(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return audit.grain_check(read_table(spark, data_dir, "production_report"))
 
 
-def cap_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_check(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return audit.cap_check(read_table(spark, data_dir, "production_report"))
 
 
-def opportunity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_stats(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return audit.opportunity_stats(read_table(spark, data_dir, "production_report"))
 
 
-def top_seller_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_seller_rate(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return audit.top_seller_rate(read_table(spark, data_dir, "production_report"))
 
 
@@ -381,24 +383,24 @@ def _long_form(summaries: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def production_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_validation(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Validate the locally built report against the production export."""
-    local = _run(spark, data_dir).report
+    local = _run(spark, data_dir, run).report
     production = read_table(spark, data_dir, "production_report")
     return _long_form(audit.production_validation(local, production))
 
 
-def baseline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_regression(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Freeze the production export, then diff the locally built report against that snapshot."""
     production = read_table(spark, data_dir, "production_report")
     dest = fresh_path(spark, "baseline")
     sinks.snapshot_run(production, dest, note="baseline for regression")
     base, _ = sinks.read_snapshot(spark, dest)
-    current = _run(spark, data_dir).report
+    current = _run(spark, data_dir, run).report
     return _long_form(audit.baseline_regression(current, base))
 
 
-def snapshot_self_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_self_diff(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Snapshot the production export and diff it against the snapshot: all zeros."""
     production = read_table(spark, data_dir, "production_report")
     dest = fresh_path(spark, "self-diff")

@@ -175,8 +175,8 @@ def test_education_raw_score(spark):
 @pytest.mark.parametrize("accounts,quota", [(6, 2), (300, 51)])
 def test_education_quota_is_exact(spark, accounts, quota):
     df = spark.createDataFrame(
-        [(i, "Renal", "Canine", "T1", float(1000 - i)) for i in range(accounts)],
-        "account_id bigint, category string, species string, territory string, education_score double",
+        [(i, "Renal", "Canine", "A", "T1", float(1000 - i)) for i in range(accounts)],
+        "account_id bigint, category string, species string, tier string, territory string, education_score double",
     )
     out = actions.education_allocation(df).collect()
     assert {r.quota for r in out} == {quota}
