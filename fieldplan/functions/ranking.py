@@ -92,13 +92,17 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list
 
 
 def group_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float],
-                      threshold: int) -> DataFrame:
+                      threshold: int, large: bool | None = None) -> DataFrame:
     """Per group, exact interpolated percentiles as an array ``p``.
 
     Groups of at most ``threshold`` values use Spark's ``percentile`` (the
     group's values meet in one task); if any group is larger, all groups use
-    the range-partitioned ranks of ``exact_percentiles``.
+    the range-partitioned ranks of ``exact_percentiles``.  ``large`` states
+    the answer when the caller already knows it (for example because the
+    whole input is below the threshold), saving the check.
     """
-    if hot_groups(df.filter(F.col(value).isNotNull()), group_cols, threshold).isEmpty():
+    if large is None:
+        large = not hot_groups(df.filter(F.col(value).isNotNull()), group_cols, threshold).isEmpty()
+    if not large:
         return df.groupBy(*group_cols).agg(F.percentile(F.col(value), [float(p) for p in ps]).alias("p"))
     return exact_percentiles(df, group_cols, value, ps)

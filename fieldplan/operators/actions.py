@@ -112,7 +112,7 @@ def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, windowed
     return scored.withColumn("_norm", norm).withColumn("education_score", gated).drop("_norm", "territory_max_raw")
 
 
-def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
     """Select the best candidate lines per territory, up to ceil(rate x candidate accounts).
 
     The quota is computed in exact decimal arithmetic (300 accounts give 51).
@@ -125,7 +125,7 @@ def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     order = [F.col("education_score").desc(), F.col("account_id").asc(), F.col("category").asc_nulls_last(),
              F.col("species").asc_nulls_last(), F.col("tier").asc_nulls_last()]
     hot = hot_groups(marked.filter("candidate"), ["territory"], config.hot_group_rows)
-    if hot.isEmpty():
+    if large is False or hot.isEmpty():
         w = Window.partitionBy("territory", "candidate").orderBy(*order)
         ranked = marked.withColumn("_rank", F.row_number().over(w))
     else:
@@ -278,7 +278,7 @@ def classify_opportunity(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     ))
 
 
-def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
     """Row numbers by opportunity within the account and within territory and line.
 
     The territory ranking breaks its last ties by the account ranking, so rows
@@ -294,7 +294,7 @@ def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> Dat
     order = [F.col("monthly_opportunity").desc(), F.col("account_id").asc(), F.col("account_name").asc_nulls_last(),
              F.col("rank_in_account").asc()]
     hot = hot_groups(ranked, ["territory"], config.hot_group_rows)
-    if hot.isEmpty():
+    if large is False or hot.isEmpty():
         return ranked.withColumn("rank_in_territory",
                                  F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     large, rest = split_hot(ranked, hot, ["territory"])
@@ -313,17 +313,20 @@ def territory_account_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG,
+                large: bool | None = None) -> DataFrame:
     """Planning rows with recency, policy, features, percentile and education scores.
 
     Rows are hash-partitioned by territory once; the percentile windows
     (territory, tier group) and the territory maximum all reuse that one
     shuffle.  Territories above ``config.hot_group_rows`` rows are scored
     with range-partitioned ranks and grouped maxima instead of windows.
+    ``large=False`` states that no territory can be that large (for example
+    because all planning rows together are fewer), which skips the check.
     """
     lines = score_features(contact_policy(action_recency(plan, run_date, config)))
     hot = hot_groups(lines, ["territory"], config.hot_group_rows)
-    if hot.isEmpty():
+    if large is False or hot.isEmpty():
         return education_score(percentile_scores(lines.repartition("territory")), config)
     large, rest = split_hot(lines, hot, ["territory"])
     windowed = education_score(percentile_scores(rest.repartition("territory")), config)
@@ -331,6 +334,15 @@ def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CO
     return windowed.unionByName(spread)
 
 
+MONTHLY_RECOMMENDATION_COLUMNS = [
+    "account_id", "account_name", "territory", "tier", "tier_group", "size", "category", "species", "forecast_month",
+    "status", "action", "sample", "just_visited", "education_flag", "sample_flag", "share", "classification",
+    "monthly_opportunity", "monthly_opportunity_volume", "expected_12m_sales", "expected_12m_volume", "ly_month_sales",
+    "total_opportunity", "total_opportunity_volume", "education_score", "days_since_visit", "months_since_education",
+    "months_since_sample", "rank_in_account", "rank_in_territory", "accounts", "sampled_accounts",
+]
+
+
 def monthly_recommendations(plan: DataFrame, directory: DataFrame, sm: DataFrame, T: date, run_date: date,
                             prior_pool: DataFrame | None = None, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scored, allocated, classified and ranked lines of the planning month."""
@@ -341,4 +353,4 @@ def monthly_recommendations(plan: DataFrame, directory: DataFrame, sm: DataFrame
     lines = line_actions(acted, scored, allocated.select(*SERIES, "selected"), category_share(sm, T))
     ranked = opportunity_ranks(classify_opportunity(lines, config), config)
     counts = territory_account_counts(ranked)
-    return ranked.join(counts, "territory", "left")
+    return ranked.join(counts, "territory", "left").select(*MONTHLY_RECOMMENDATION_COLUMNS)

@@ -97,10 +97,10 @@ def _all_pool_measures(spark) -> DataFrame:
     )
 
 
-def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
     """Per pool and measure, the outlier cut-off: an exact interpolated percentile."""
     ps = [config.outlier_pct["AB"], config.outlier_pct["C"]]
-    found = group_percentiles(_pool_measures(rates), ["pool", "measure"], "rate", ps, config.hot_group_rows)
+    found = group_percentiles(_pool_measures(rates), ["pool", "measure"], "rate", ps, config.hot_group_rows, large)
     picked = found.select(
         "pool", "measure",
         F.when(F.col("pool") == "AB", F.col("p")[0]).otherwise(F.col("p")[1]).alias("cutoff"),
@@ -108,7 +108,8 @@ def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> Da
     return _all_pool_measures(rates.sparkSession).join(F.broadcast(picked), ["pool", "measure"], "left")
 
 
-def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEFAULT_CONFIG,
+                 large: bool | None = None) -> DataFrame:
     """Size thresholds among accounts strictly below their pool's outlier cut-off."""
     ab, c = config.size_pcts["AB"], config.size_pcts["C"]
     below = (
@@ -116,7 +117,7 @@ def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEF
         .join(F.broadcast(outliers), ["pool", "measure"])
         .filter(F.col("rate") < F.col("cutoff"))
     )
-    found = group_percentiles(below, ["pool", "measure"], "rate", list(ab) + list(c), config.hot_group_rows)
+    found = group_percentiles(below, ["pool", "measure"], "rate", list(ab) + list(c), config.hot_group_rows, large)
     is_ab = F.col("pool") == "AB"
     picked = found.select(
         "pool", "measure",
@@ -171,7 +172,7 @@ def size_segment(rates: DataFrame, outliers: DataFrame, sizes: DataFrame) -> Dat
     )
 
 
-def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
     """Accounts at or below their size group's breadth percentile need a wider assortment.
 
     Eligible: pool AB outside Outliers, and pool C sized Large.
@@ -181,7 +182,8 @@ def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     )
     marked = sized.withColumn("eligible", F.coalesce(eligible, F.lit(False)))
     p25 = group_percentiles(
-        marked.filter("eligible"), ["pool", "sales_size"], "breadth", [config.assortment_pct], config.hot_group_rows
+        marked.filter("eligible"), ["pool", "sales_size"], "breadth", [config.assortment_pct], config.hot_group_rows,
+        large,
     ).select("pool", "sales_size", F.col("p")[0].alias("breadth_p25"))
     joined = marked.join(F.broadcast(p25), ["pool", "sales_size"], "left")
     assortment = (
@@ -192,7 +194,7 @@ def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     return joined.withColumn("assortment", assortment).drop("eligible", "breadth_p25")
 
 
-def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
     """Band each account's rate by the quartiles of its segment label, per measure.
 
     Sales quartiles are taken within the size-plus-assortment label, volume
@@ -208,7 +210,7 @@ def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> D
 
     def quartiles(label: str, rate: str, prefix: str) -> DataFrame:
         pool = labelled.filter(F.col(label).isNotNull() & (F.col(label) != "Outliers"))
-        return group_percentiles(pool, [label], rate, [lo, hi], config.hot_group_rows).select(
+        return group_percentiles(pool, [label], rate, [lo, hi], config.hot_group_rows, large).select(
             label, F.col("p")[0].alias(f"{prefix}_p25"), F.col("p")[1].alias(f"{prefix}_p75"))
 
     def band(size: str, rate: str, prefix: str):

@@ -74,13 +74,23 @@ class PlanRun:
     def rates(self) -> DataFrame:
         return self._keep(segments.account_run_rate(self.profile, self.config.trailing_months), "run_rates")
 
+    @cached_property
+    def large_pools(self) -> bool:
+        """Whether a tier pool could exceed the size handled in one task: only if all accounts together do."""
+        return self.rates.count() > self.config.hot_group_rows
+
+    @property
+    def _pool_hint(self) -> bool | None:
+        """False when no pool can be large; None lets each step check its groups."""
+        return None if self.large_pools else False
+
     @cached_property
     def outliers(self) -> DataFrame:
-        return segments.outlier_cutoffs(self.rates, self.config)
+        return segments.outlier_cutoffs(self.rates, self.config, self._pool_hint)
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return segments.size_cutoffs(self.rates, self.outliers, self.config)
+        return segments.size_cutoffs(self.rates, self.outliers, self.config, self._pool_hint)
 
     @cached_property
     def sized(self) -> DataFrame:
@@ -88,11 +98,12 @@ class PlanRun:
 
     @cached_property
     def assorted(self) -> DataFrame:
-        return segments.assortment_segment(self.sized, self.config)
+        return segments.assortment_segment(self.sized, self.config, self._pool_hint)
 
     @cached_property
     def banded(self) -> DataFrame:
-        return self._keep(segments.quartile_band(self.assorted, self.config), "banded_accounts")
+        return self._keep(segments.quartile_band(self.assorted, self.config, self._pool_hint),
+                          "banded_accounts")
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -162,13 +173,24 @@ class PlanRun:
         """Planning rows: the enriched forecast of month T + offset only."""
         return self._keep(self.final_rows([self.config.planning_offset]), "planning_rows")
 
+    @cached_property
+    def large_territories(self) -> bool:
+        """Whether a territory could exceed the size handled in one task: only if all planning rows do."""
+        return self.plan.count() > self.config.hot_group_rows
+
+    @property
+    def _territory_hint(self) -> bool | None:
+        """False when no territory can be large; None lets each step check its territories."""
+        return None if self.large_territories else False
+
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(actions.score_lines(self.plan, self.run_date, self.config), "scored_lines")
+        large = self._territory_hint
+        return self._keep(actions.score_lines(self.plan, self.run_date, self.config, large), "scored_lines")
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return actions.education_allocation(self.scored, self.config)
+        return actions.education_allocation(self.scored, self.config, self._territory_hint)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -198,10 +220,12 @@ class PlanRun:
     @cached_property
     def recommendations(self) -> DataFrame:
         ranked = self._keep(
-            actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config), self.config), "ranked_lines"
+            actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config), self.config,
+                                      self._territory_hint),
+            "ranked_lines",
         )
         counts = actions.territory_account_counts(ranked)
-        return ranked.join(counts, "territory", "left")
+        return ranked.join(counts, "territory", "left").select(*actions.MONTHLY_RECOMMENDATION_COLUMNS)
 
     @cached_property
     def report(self) -> DataFrame:
