@@ -18,6 +18,7 @@ from fieldplan.functions.rules import (
     ladder,
 )
 from fieldplan.operators import actions, forecast, opportunity, seasonality, segments
+from fieldplan.operators.approx import approx_cutoffs
 from tests.conftest import months_back, spine_row
 
 T = date(2026, 10, 1)
@@ -248,3 +249,24 @@ def test_run_date_window_is_anchored_on_the_run_month(make_spine):
     window = segments.trailing_window(spine, PlanConfig().run_date)
     got = sorted(r.month for r in window.collect())
     assert got == months[2:]
+
+
+def test_approximate_cutoffs_stay_within_rank_error(spark):
+    rates = spark.createDataFrame(
+        [(i, "A" if i % 3 else "C", 12, float((i * 7919) % 5003), float(i % 97), 3) for i in range(1, 6001)],
+        "account_id bigint, tier string, active_months int, sales_rate double, volume_rate double, breadth bigint",
+    )
+    got = {(r.pool, r.measure): r for r in approx_cutoffs(rates).collect()}
+    exact = {(r.pool, r.measure): r.cutoff for r in segments.outlier_cutoffs(rates).collect()}
+    for (pool, measure), row in got.items():
+        column = "sales_rate" if measure == "sales" else "volume_rate"
+        tier_filter = F.col("tier").isin("A", "B") if pool == "AB" else F.col("tier") == "C"
+        values = sorted(r[0] for r in rates.filter(tier_filter).select(column).collect())
+        n = len(values)
+        assert row.outlier_cut in values
+        p = 0.95 if pool == "AB" else 0.97
+        lo = sum(v < row.outlier_cut for v in values)
+        hi = sum(v <= row.outlier_cut for v in values)
+        target = p * (n - 1)
+        assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n
+        assert exact[(pool, measure)] is not None
