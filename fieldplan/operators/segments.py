@@ -38,16 +38,24 @@ def trailing_window(spine: DataFrame, run_date: date, months: int = 12) -> DataF
 
 
 def account_profile(window: DataFrame) -> DataFrame:
-    """One grouped pass per account: tier, exact totals, breadth and latest streak.
+    """Per account: tier, exact totals, breadth and latest streak.
 
-    The latest streak is read from the row with the greatest
-    (month, category, species), NULL species lowest.
+    A first hash aggregate reduces the window to one row per account, month,
+    line and tier (invoice-level accounts collapse map-side); only that
+    reduced table goes through the text and struct maxima.  The latest streak
+    is read from the row with the greatest (month, category, species), NULL
+    species lowest.
     """
+    reduced = window.groupBy("account_id", "month", "category", "species", "tier").agg(
+        exact_sum("sales").alias("sales"),
+        exact_sum("volume").alias("volume"),
+        F.max("streak").alias("streak"),
+    )
     latest = F.max(F.struct("month", "category", "species", "streak"))
-    return window.groupBy("account_id").agg(
+    return reduced.groupBy("account_id").agg(
         F.max("tier").alias("tier"),
-        exact_sum("sales").alias("sales_total"),
-        exact_sum("volume").alias("volume_total"),
+        F.sum("sales").alias("sales_total"),
+        F.sum("volume").alias("volume_total"),
         F.count_distinct("category").alias("breadth"),
         latest.getField("streak").alias("streak"),
     )
