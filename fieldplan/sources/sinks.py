@@ -89,7 +89,7 @@ def snapshot_run(report: DataFrame | None, dest: str, overwrite: bool = False,
     report.write.mode(mode).parquet(f"{dest}/report")
     final_rows = spark.read.parquet(f"{dest}/report").count()
     manifest = spark.createDataFrame(
-        [(datetime.now(timezone.utc).replace(tzinfo=None), final_rows, models_included, note)], MANIFEST_SCHEMA
+        [(datetime.now(timezone.utc), final_rows, models_included, note)], MANIFEST_SCHEMA
     )
     manifest.coalesce(1).write.mode(mode).json(f"{dest}/manifest")
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{dest}/manifest")
