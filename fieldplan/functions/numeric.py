@@ -8,8 +8,6 @@ rows are partitioned.
 from __future__ import annotations
 
 from datetime import date
-from typing import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,8 +49,3 @@ def month_start(d: date) -> date:
 def add_months(d: date, n: int) -> date:
     total = d.year * 12 + (d.month - 1) + n
     return date(total // 12, total % 12 + 1, 1)
-
-
-def percentiles(c, ps: Iterable[float]) -> Column:
-    """Exact interpolated percentiles (position p * (n - 1)) as an array."""
-    return F.percentile(col(c), [float(p) for p in ps])

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from fieldplan.functions.numeric import col
 
-# Size labels, smallest first.
-SIZES = ("Small", "Medium", "Large", "XLarge", "Outliers")
-
 # Quartile band labels.
 BELOW, BETWEEN, ABOVE, OUTLIERS = "Below 25th", "Between 25th-75th", "Above 75th", "Outliers"
 

@@ -1,9 +1,10 @@
 """Opt-in approximate cut-offs for very large account populations.
 
-Exact percentiles keep every distinct rate of a pool in one task.  These use
-Spark's mergeable quantile sketch instead: memory per pool is bounded by the
-accuracy, every value returned is a rate present in the population, and its
-rank is within ``relative_error * n`` of the exact percentile's rank.
+Exact percentiles either keep a pool's distinct rates in one task or sort the
+whole pool.  These use Spark's mergeable quantile sketch instead: memory per
+pool is bounded by the accuracy, every value returned is a rate present in
+the population, and its rank is within ``relative_error * n`` of the exact
+percentile's rank.
 """
 
 from __future__ import annotations
