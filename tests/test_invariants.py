@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fieldplan.audit import cap_check, self_diff
+from fieldplan.audit import cap_check, compare_shape, self_diff
 from fieldplan.plans.run import PlanRun
+from fieldplan.sources.tables import read_table
 from tests.compare import compare, rows_of_spark
 
 
@@ -75,3 +76,10 @@ def test_result_does_not_depend_on_partition_count(spark, data_root):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert compare(report_rows(3), report_rows(8)) is None
+
+
+def test_report_columns_match_the_production_export(run, spark, data_root):
+    production = read_table(spark, f"{data_root}/odd", "production_report")
+    assert run.report.columns == production.columns
+    shape = {r.side: r for r in compare_shape(run.report, production).collect()}
+    assert shape["current"].same_columns and shape["current"].columns == 29
