@@ -334,6 +334,28 @@ def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CO
     return windowed.unionByName(spread)
 
 
+def territory_plan_summary(recs: DataFrame) -> DataFrame:
+    """Per territory: the plan's reach and size, as a manager reviews it.
+
+    Accounts and lines recommended, education lines and accounts (and the
+    share of accounts given education), sampled accounts, and the total
+    monthly opportunity of the recommended lines.
+    """
+    edu = F.col("education_flag") == 1
+    return recs.groupBy("territory").agg(
+        F.count_distinct("account_id").alias("accounts"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(edu, F.lit(1))).alias("education_lines"),
+        F.count_distinct(F.when(edu, F.col("account_id"))).alias("education_accounts"),
+        F.count_distinct(F.when(F.col("sample_flag") == 1, F.col("account_id"))).alias("sampled_accounts"),
+        F.sum("monthly_opportunity").alias("total_monthly_opportunity"),
+    ).select(
+        "territory", "accounts", "lines", "education_lines", "education_accounts", "sampled_accounts",
+        (100.0 * F.col("education_accounts") / F.col("accounts")).alias("education_account_pct"),
+        "total_monthly_opportunity",
+    )
+
+
 MONTHLY_RECOMMENDATION_COLUMNS = [
     "account_id", "account_name", "territory", "tier", "tier_group", "size", "category", "species", "forecast_month",
     "status", "action", "sample", "just_visited", "education_flag", "sample_flag", "share", "classification",

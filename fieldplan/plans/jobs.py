@@ -295,6 +295,10 @@ def territory_account_counts(spark: SparkSession, data_dir: str, run: PlanRun |
     return actions.territory_account_counts(_run(spark, data_dir, run).lines)
 
 
+def territory_plan_summary(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    return actions.territory_plan_summary(_run(spark, data_dir, run).recommendations)
+
+
 def monthly_recommendations(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     return _run(spark, data_dir, run).recommendations
 
