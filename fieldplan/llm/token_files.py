@@ -40,6 +40,8 @@ SEQUENCE_LENGTH = 2_048
 SEQUENCES_IN_BATCH = 64
 END_ID = 2
 CACHED_CHUNKS = 1_500_000
+#: The last line break before something to read is always a token of its own.
+LINE_END = re.compile(r"\n(?=\S)")
 #: A space that stands alone between two other characters: tokens never reach across its left side.
 LONE_SPACE = re.compile(r"(?<! ) (?! )")
 
@@ -78,9 +80,12 @@ class Encoder(dict):
             self.exact[text] = np.array(ids, self.type).tobytes()
         return self.exact[text]
 
+    def encode_line(self, line: str) -> bytes:
+        first, *others = LONE_SPACE.split(line) if "  " in line else line.split(" ")
+        return self.encode_exact(first) + b"".join(map(self.__getitem__, others))
+
     def encode(self, text: str) -> np.ndarray:
-        first, *others = LONE_SPACE.split(text) if "  " in text else text.split(" ")
-        ids = self.encode_exact(first) + b"".join(map(self.__getitem__, others))
+        ids = self.encode_exact("\n").join(map(self.encode_line, LINE_END.split(text)))
         if len(self) + len(self.exact) > CACHED_CHUNKS:
             self.clear()
             self.exact.clear()
