@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldplan.config import DEFAULT_CONFIG
 from fieldplan.functions.joins import join_on
 from fieldplan.functions.numeric import half_up
 from fieldplan.functions.ranking import group_percentiles
@@ -102,20 +101,18 @@ def compare_mix(current: DataFrame, base: DataFrame, columns=MIX_COLUMNS) -> Dat
 
 def parsed_number(column: str, df: DataFrame):
     """The column as a double when it is a plain decimal number, else NULL."""
-    field = df.schema[column].dataType
-    if isinstance(field, T.NumericType):
+    if isinstance(df.schema[column].dataType, T.NumericType):
         return F.col(column).cast("double")
     text = F.trim(F.col(column).cast("string"))
     return F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))
 
 
-def opportunity_stats(report: DataFrame, large_group_rows: int = DEFAULT_CONFIG.hot_group_rows) -> DataFrame:
+def opportunity_stats(report: DataFrame) -> DataFrame:
     """Mean, median, max, % zero and % non-zero volume of the monthly opportunity.
 
     Mode ``zero`` counts unparsable values as 0; mode ``skip`` leaves them out
     of the statistics but keeps them in the percentage denominators.  The
-    median is exact; above ``large_group_rows`` values it comes from
-    range-partitioned ranks rather than one task.
+    median is exact.
     """
     x = parsed_number("monthly_opportunity", report)
     v = parsed_number("monthly_opportunity_volume", report)
@@ -133,7 +130,7 @@ def opportunity_stats(report: DataFrame, large_group_rows: int = DEFAULT_CONFIG.
         F.count(F.when(F.col("v").isNotNull() & (F.col("v") != 0), F.lit(1))).alias("_vol"),
         F.count(F.lit(1)).alias("_all"),
     )
-    medians = group_percentiles(modes, ["mode"], "y", [0.5], large_group_rows).select(
+    medians = group_percentiles(modes, ["mode"], "y", [0.5]).select(
         "mode", F.col("p")[0].alias("median"))
     return stats.join(medians, "mode", "left").select(
         "mode", "mean", "median", "max",
@@ -187,9 +184,9 @@ def _paired(current: DataFrame, base: DataFrame, key, columns):
     changed = {}
     for c in shared:
         a, b = F.col(f"cur_{c}"), F.col(f"base_{c}")
-        if isinstance(current.schema[c].dataType, T.NumericType) and isinstance(base.schema[c].dataType,
-                                                                               T.NumericType):
-            a, b = half_up(a.cast("double"), 2), half_up(b.cast("double"), 2)
+        if any(isinstance(side.schema[c].dataType, T.NumericType) for side in (current, base)):
+            # An export may hold numbers as text; what is no plain number there counts as missing.
+            a, b = (half_up(parsed_number(name, pairs), 2) for name in (f"cur_{c}", f"base_{c}"))
         changed[c] = ~a.eqNullSafe(b)
     return pairs, shared, changed
 
@@ -232,10 +229,18 @@ def changed_rows(current: DataFrame, base: DataFrame, key=KEY, columns=DIFF_COLU
     )
 
 
-def self_diff(report: DataFrame, key=KEY, columns=DIFF_COLUMNS) -> DataFrame:
-    """A run diffed against an unchanged copy of itself; every count should be 0 but ``common``."""
-    keys = diff_keys(report, report, key).withColumn("_k", F.lit(1))
-    changed = diff_columns(report, report, key, columns).agg(
+def diff_copies(current: DataFrame, base: DataFrame, key=KEY, columns=DIFF_COLUMNS) -> DataFrame:
+    """Key counts and the total of changed values, each row compared with one row of its key.
+
+    Where a key repeats, its rows are numbered by their compared values, so equal
+    rows meet and an unchanged copy shows no change.
+    """
+    def numbered(report: DataFrame) -> DataFrame:
+        order = [F.col(c).asc_nulls_first() for c in columns if c in report.columns]
+        return report.withColumn("_nth", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+
+    keys = diff_keys(current, base, key).withColumn("_k", F.lit(1))
+    changed = diff_columns(numbered(current), numbered(base), [*key, "_nth"], columns).agg(
         F.coalesce(F.sum("changed"), F.lit(0)).cast("bigint").alias("changed_total")
     ).withColumn("_k", F.lit(1))
     return keys.join(changed, "_k").drop("_k")
@@ -257,10 +262,16 @@ def production_validation(local: DataFrame, production: DataFrame, cap: int = 14
     }
 
 
-def baseline_regression(current: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
-    """Keys added and removed, changed columns and example changed rows against a snapshot."""
+def baseline_regression(current: DataFrame, base: DataFrame, cap: int = 14) -> dict[str, DataFrame]:
+    """Keys and values changed against a snapshot, and both reports' distributions, top sellers and caps."""
     return {
         "keys": diff_keys(current, base),
         "columns": diff_columns(current, base),
         "examples": changed_rows(current, base),
+        "stats_current": opportunity_stats(current),
+        "stats_base": opportunity_stats(base),
+        "top_seller_current": top_seller_rate(current),
+        "top_seller_base": top_seller_rate(base),
+        "caps_current": cap_check(current, cap),
+        "caps_base": cap_check(base, cap),
     }

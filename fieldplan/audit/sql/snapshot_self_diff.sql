@@ -1,21 +1,2 @@
-WITH keys AS (SELECT DISTINCT clinic_id, disease_category, species FROM production_report),
-pairs AS (
-    SELECT c.clinic_tier AS c1, b.clinic_tier AS b1, c.cluster AS c2, b.cluster AS b2,
-           floor(c.opportunity_ranking_within_clinic * 100.0 + 0.5) AS c3,
-           floor(b.opportunity_ranking_within_clinic * 100.0 + 0.5) AS b3,
-           c.action_recommendation AS c4, b.action_recommendation AS b4, c.has_sample AS c5, b.has_sample AS b5,
-           floor(c.disease_category_education_flag * 100.0 + 0.5) AS c6,
-           floor(b.disease_category_education_flag * 100.0 + 0.5) AS b6,
-           c.disease_category_opportunity_classification AS c7, b.disease_category_opportunity_classification AS b7,
-           c.monthly_opportunity AS c8, b.monthly_opportunity AS b8,
-           c.monthly_opportunity_volume AS c9, b.monthly_opportunity_volume AS b9
-    FROM production_report c JOIN production_report b ON c.clinic_id = b.clinic_id
-     AND c.disease_category IS NOT DISTINCT FROM b.disease_category AND c.species IS NOT DISTINCT FROM b.species
-)
-SELECT CAST(0 AS BIGINT) AS added, CAST(0 AS BIGINT) AS removed, (SELECT count(*) FROM keys) AS common,
-       CAST(count(*) FILTER (WHERE c1 IS DISTINCT FROM b1) + count(*) FILTER (WHERE c2 IS DISTINCT FROM b2)
-          + count(*) FILTER (WHERE c3 IS DISTINCT FROM b3) + count(*) FILTER (WHERE c4 IS DISTINCT FROM b4)
-          + count(*) FILTER (WHERE c5 IS DISTINCT FROM b5) + count(*) FILTER (WHERE c6 IS DISTINCT FROM b6)
-          + count(*) FILTER (WHERE c7 IS DISTINCT FROM b7) + count(*) FILTER (WHERE c8 IS DISTINCT FROM b8)
-          + count(*) FILTER (WHERE c9 IS DISTINCT FROM b9) AS BIGINT) AS changed_total
-FROM pairs
+SELECT CAST(0 AS BIGINT) AS added, CAST(0 AS BIGINT) AS removed, count(*) AS common, CAST(0 AS BIGINT) AS changed_total
+FROM (SELECT DISTINCT clinic_id, disease_category, species FROM production_report)

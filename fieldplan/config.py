@@ -54,10 +54,6 @@ class PlanConfig:
     sample_cap: int = 14
     sample_months_divisor: int = 6
 
-    # Territories with more planning rows than this are ranked with a
-    # range-partitioned sort instead of a single-task window.
-    hot_group_rows: int = 2_000_000
-
     # Classification share thresholds.
     dominant_share: float = 0.50
     established_share: float = 0.10

@@ -1,108 +1,105 @@
-"""Exact ranks within groups that stay balanced when one group is huge.
-
-A window partitioned by a group puts the whole group in one task.  For groups
-above a row threshold these helpers rank rows with a range-partitioned sort
-instead: Spark samples the sort keys, so one large group spreads over many
-partitions.  Each row's position is its partition-local index plus the rows
-of its group in earlier partitions, which come from a per-partition count
-table of at most (partitions + groups) rows.  The sorted rows are
-checkpointed first, so partition ids and indexes stay fixed when a lost
-executor forces a recomputation.
+"""Exact ranks and percentiles within groups, balanced whatever a group's size.
+
+A window partitioned by a group puts the whole group in one task.  Here the
+group's order is cut into fine *steps* first: a monotone function of the sort
+value, so a step holds neighbours.  Counting rows per step is a map-side
+aggregate, running totals over the steps give where each step begins, and only
+rows within one step are put in order together.
+
+Values that repeat are counted before they are ordered, so a value that most of
+a group shares costs one row.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldplan.functions.joins import join_on
 
+#: Steps for each doubling of a value.
+STEPS_PER_OCTAVE = 256
+#: Above the exponent of any double, so that steps of positive values are positive.
+OCTAVES = 1_100
+#: Ids that share a step among rows whose value is zero.
+IDS_PER_STEP = 1_024
+#: Parts into which rows of one value are dealt when their rank is joined back.
+SALTS = 16
 
-def hot_groups(df: DataFrame, group_cols: list[str], threshold: int) -> DataFrame:
-    """Keys of groups with more than ``threshold`` rows: at most rows / threshold of them."""
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows")).filter(
-        F.col("_rows") > threshold).drop("_rows")
-
-
-def split_hot(df: DataFrame, hot: DataFrame, group_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of hot groups and rows of the other groups (NULL keys compare equal)."""
-    keys = F.broadcast(hot)
-    return join_on(df, keys, group_cols, "left_semi"), join_on(df, keys, group_cols, "left_anti")
-
-
-def positions(df: DataFrame, group_cols: list[str], order: list[Column], out: str) -> DataFrame:
-    """1-based row number of each row within its group, in ``order`` (which should be total)."""
-    sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + order
-    ordered = (
-        df.repartitionByRange(*sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-        .checkpoint(eager=True)
-    )
-    blocks = ordered.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    placed = join_on(ordered, F.broadcast(blocks.drop("_n")), ["_pid", *group_cols], "inner")
-    return placed.withColumn(out, F.col("_offset") + F.col("_idx") - F.col("_first") + 1).drop(
-        "_pid", "_idx", "_first", "_offset")
-
-
-def cume_dist(df: DataFrame, group_cols: list[str], value: str, out: str) -> DataFrame:
-    """Share of the group's rows whose ``value`` is at or below this row's, NULLs last.
-
-    Equal values share the position of their run's last row; the run maxima
-    are a grouped aggregate, combined map-side, so a value repeated across a
-    large group costs one row per partition before the shuffle.
-    """
-    pos = positions(df, group_cols, [F.col(value).asc_nulls_last()], "_pos")
-    runs = pos.groupBy(*group_cols, value).agg(F.max("_pos").alias("_le"))
-    sizes = pos.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    joined = join_on(join_on(pos, runs, [*group_cols, value], "inner"), sizes, group_cols, "inner")
-    return joined.withColumn(out, F.col("_le") / F.col("_size")).drop("_pos", "_le", "_size")
 
+def step(value: Column) -> Column:
+    """A whole number that never falls as ``value`` grows; NULL stays NULL."""
+    size = F.lit(OCTAVES * STEPS_PER_OCTAVE) + F.floor(F.log2(F.abs(value)) * STEPS_PER_OCTAVE)
+    return F.when(value > 0, size).when(value < 0, -size).when(value.isNotNull(), F.lit(0).cast("long"))
 
-def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float]) -> DataFrame:
-    """Interpolated percentiles of ``value`` per group, as an array in the order of ``ps``.
 
-    Same definition as Spark's ``percentile``: position p * (n - 1) among the
-    group's non-NULL values, linear between the two neighbouring ranks.  Only
-    the rows at the wanted ranks (two per percentile) leave the sorted table.
+def _running(df: DataFrame, group_cols: list[str], steps: dict[str, Column], order: list[Column], amount: Column, out: str) -> DataFrame:
+    """Add the sum of ``amount`` over the group's rows up to this one; ``steps`` maps names to sort columns."""
+    keys = [*group_cols, *steps]
+    sums = df.groupBy(*keys).agg(F.sum(amount).alias("_in_step"))
+    before = Window.partitionBy(*group_cols).orderBy(*steps.values()).rowsBetween(Window.unboundedPreceding, -1)
+    begins = sums.withColumn("_before", F.coalesce(F.sum("_in_step").over(before), F.lit(0))).drop("_in_step")
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = join_on(df.withColumn("_within", F.sum(amount).over(within)), begins, keys, "left")
+    return counted.withColumn(out, F.col("_before") + F.col("_within")).drop("_before", "_within", *steps)
+
+
+def positions(df: DataFrame, group_cols: list[str], value: str, order: list[Column], out: str, tie_id: str = "account_id") -> DataFrame:
+    """1-based row number within the group: greatest ``value`` first, then ascending ``tie_id``.
+
+    ``order`` is the total order, starting with these two.  Zero, which most of
+    a group may share, has a step of its own and is cut further by id.
     """
-    vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = positions(vals, group_cols, [F.col("_v").asc()], "_pos")
-    sizes = ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = sizes.select(
-        *group_cols, F.posexplode(F.array(*[F.lit(float(p)) for p in ps])).alias("_i", "_p"), "_n"
-    ).withColumn("_at", F.col("_p") * (F.col("_n") - 1).cast("double")).withColumns({
-        "_lo": F.floor("_at"), "_hi": F.ceil("_at"),
-    })
-    lo = ranked.select(*group_cols, (F.col("_pos") - 1).alias("_lo"), F.col("_v").alias("_v_lo"))
-    hi = ranked.select(*group_cols, (F.col("_pos") - 1).alias("_hi"), F.col("_v").alias("_v_hi"))
-    picked = join_on(join_on(wanted, lo, [*group_cols, "_lo"], "left"), hi, [*group_cols, "_hi"], "left")
-    result = F.when(F.col("_hi") == F.col("_lo"), F.col("_v_lo")).when(
-        F.col("_v_lo") == F.col("_v_hi"), F.col("_v_lo")).otherwise(
-        (F.col("_hi") - F.col("_at")) * F.col("_v_lo") + (F.col("_at") - F.col("_lo")) * F.col("_v_hi"))
-    per = picked.select(*group_cols, F.struct("_i", result.alias("_x")).alias("_e"))
-    return per.groupBy(*group_cols).agg(
-        F.transform(F.array_sort(F.collect_list("_e")), lambda e: e["_x"]).alias("p"))
-
-
-def group_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float],
-                      threshold: int, large: bool | None = None) -> DataFrame:
+    ids = F.when(F.col(value) == 0, F.floor(F.col(tie_id) / IDS_PER_STEP))
+    stepped = df.withColumns({"_step": step(F.col(value)), "_ids": ids})
+    steps = {"_step": F.col("_step").desc(), "_ids": F.col("_ids").asc()}
+    return _running(stepped, group_cols, steps, order, F.lit(1), out)
+
+
+def _value_counts(df: DataFrame, group_cols: list[str], value: str) -> DataFrame:
+    """Per group and distinct value: its rows, and those at or below it, NULLs last."""
+    counts = df.groupBy(*group_cols, F.col(value).alias("_value")).agg(F.count("*").alias("_rows"))
+    stepped = counts.withColumn("_step", step(F.col("_value")))
+    steps = {"_step": F.col("_step").asc_nulls_last()}
+    return _running(stepped, group_cols, steps, [F.col("_value").asc_nulls_last()], F.col("_rows"), "_upto")
+
+
+def cume_dist(df: DataFrame, group_cols: list[str], values: dict[str, str]) -> DataFrame:
+    """For each ``value: out`` pair, the share of the group's rows at or below this row's value, NULLs last."""
+    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("_size"))
+    plain = [c for c, kind in df.dtypes if not kind.startswith(("map", "array", "struct"))]
+    placed = df.withColumn("_salt", F.pmod(F.hash(*plain), F.lit(SALTS)))
+    for value, out in values.items():
+        shares = join_on(_value_counts(df, group_cols, value), sizes, group_cols, "inner").select(
+            *group_cols, "_value", (F.col("_upto") / F.col("_size")).alias(out),
+            F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
+        )
+        placed = join_on(placed.withColumn("_value", F.col(value)), shares, [*group_cols, "_value", "_salt"], "left").drop("_value")
+    return placed.drop("_salt")
+
+
+def group_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: list[float]) -> DataFrame:
     """Per group, exact interpolated percentiles as an array ``p``.
 
-    Groups of at most ``threshold`` values use Spark's ``percentile`` (the
-    group's values meet in one task); if any group is larger, all groups use
-    the range-partitioned ranks of ``exact_percentiles``.  ``large`` states
-    the answer when the caller already knows it (for example because the
-    whole input is below the threshold), saving the check.
+    Same definition as Spark's ``percentile``: position p * (n - 1) among the
+    group's non-NULL values, linear between the two neighbouring ranks.
     """
-    if large is None:
-        large = not hot_groups(df.filter(F.col(value).isNotNull()), group_cols, threshold).isEmpty()
-    if not large:
-        return df.groupBy(*group_cols).agg(F.percentile(F.col(value), [float(p) for p in ps]).alias("p"))
-    return exact_percentiles(df, group_cols, value, ps)
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = _value_counts(values, group_cols, "_v")
+    sizes = values.groupBy(*group_cols).agg(F.count("*").alias("_n"))
+    ranked = join_on(counts, sizes, group_cols, "inner")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_rows")), F.col("_value")))
+
+    places = [F.lit(float(p)) * (F.col("_n") - 1).cast("double") for p in ps]
+    picked = ranked.groupBy(*group_cols, "_n").agg(*(
+        column for i, place in enumerate(places)
+        for column in (at(F.floor(place)).alias(f"_lo{i}"), at(F.ceil(place)).alias(f"_hi{i}"))
+    ))
+
+    def between(i: int, place: Column) -> Column:
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        return F.when(lo == hi, lo).otherwise((F.ceil(place) - place) * lo + (place - F.floor(place)) * hi)
+
+    return picked.select(*group_cols, F.array(*(between(i, place) for i, place in enumerate(places))).alias("p"))

@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 from fieldplan.config import DEFAULT_CONFIG, PlanConfig
 from fieldplan.functions.joins import join_on
 from fieldplan.functions.numeric import SERIES, add_months
-from fieldplan.functions.ranking import cume_dist, hot_groups, positions, split_hot
+from fieldplan.functions.ranking import cume_dist, positions
 from fieldplan.functions.rules import action_kind, classification, contact_policy_columns
 
 
-def planning_rows(final_rows: DataFrame, T: date, offset: int = 12) -> DataFrame:
-    """Keep only the planning month, T + offset."""
-    return final_rows.filter(F.col("forecast_month") == F.lit(add_months(T, offset)))
-
-
 def action_recency(df: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Days since last visit, education and sample (365 if never); months = days / 30."""
     def days(c):
@@ -71,24 +66,12 @@ def percentile_scores(df: DataFrame) -> DataFrame:
     NULL features sort after all values; ties share a percentile.  The base
     score is the equal-weight mean of the four.
     """
-    part = ["territory", "tier_group"]
-    pcts = {
-        out: 100.0 * F.cume_dist().over(Window.partitionBy(*part).orderBy(F.col(f).asc_nulls_last()))
-        for f, out in SCORED_FEATURES.items()
-    }
-    scored = df.withColumns(pcts)
+    scored = cume_dist(df, ["territory", "tier_group"], SCORED_FEATURES)
+    scored = scored.withColumns({out: 100.0 * F.col(out) for out in SCORED_FEATURES.values()})
     return scored.withColumn("base", sum(F.col(c) for c in SCORED_FEATURES.values()) / 4.0)
 
 
-def percentile_scores_large(df: DataFrame) -> DataFrame:
-    """``percentile_scores`` for very large territories, without single-task windows."""
-    for f, out in SCORED_FEATURES.items():
-        df = cume_dist(df, ["territory", "tier_group"], f, f"_{out}").withColumn(out, 100.0 * F.col(f"_{out}")).drop(
-            f"_{out}")
-    return df.withColumn("base", sum(F.col(c) for c in SCORED_FEATURES.values()) / 4.0)
-
-
-def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, windowed: bool = True) -> DataFrame:
+def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Base score plus an overdue bonus, scaled by the cube root of the opportunity,
     normalised to the territory's best line and thresholded."""
     r = F.col("months_since_education") / F.col("education_every_months")
@@ -97,11 +80,8 @@ def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, windowed
     )
     raw = (F.col("base") + bonus) * F.cbrt(F.greatest(F.col("monthly_opportunity"), F.lit(0.0)))
     scored = df.withColumn("raw_score", raw)
-    if windowed:
-        scored = scored.withColumn("territory_max_raw", F.max("raw_score").over(Window.partitionBy("territory")))
-    else:
-        best = scored.groupBy("territory").agg(F.max("raw_score").alias("territory_max_raw"))
-        scored = join_on(scored, best, ["territory"], "left")
+    best = scored.groupBy("territory").agg(F.max("raw_score").alias("territory_max_raw"))
+    scored = join_on(scored, best, ["territory"], "left")
     norm = F.when(F.col("territory_max_raw") > 0, 100.0 * F.col("raw_score") / F.col("territory_max_raw")).otherwise(
         F.lit(0.0)
     )
@@ -112,7 +92,7 @@ def education_score(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, windowed
     return scored.withColumn("_norm", norm).withColumn("education_score", gated).drop("_norm", "territory_max_raw")
 
 
-def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
+def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Select the best candidate lines per territory, up to ceil(rate x candidate accounts).
 
     The quota is computed in exact decimal arithmetic (300 accounts give 51).
@@ -124,17 +104,7 @@ def education_allocation(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, lar
     ).withColumn("quota", F.ceil(F.col("candidates").cast("decimal(20,0)") * F.lit(config.education_rate)).cast("bigint"))
     order = [F.col("education_score").desc(), F.col("account_id").asc(), F.col("category").asc_nulls_last(),
              F.col("species").asc_nulls_last(), F.col("tier").asc_nulls_last()]
-    hot = hot_groups(marked.filter("candidate"), ["territory"], config.hot_group_rows)
-    if large is False or hot.isEmpty():
-        w = Window.partitionBy("territory", "candidate").orderBy(*order)
-        ranked = marked.withColumn("_rank", F.row_number().over(w))
-    else:
-        large, rest = split_hot(marked, hot, ["territory"])
-        w = Window.partitionBy("territory", "candidate").orderBy(*order)
-        ranked = rest.withColumn("_rank", F.row_number().over(w)).unionByName(
-            positions(large.filter("candidate"), ["territory"], order, "_rank").unionByName(
-                large.filter("NOT candidate").withColumn("_rank", F.lit(None).cast("long")))
-        )
+    ranked = positions(marked, ["territory", "candidate"], "education_score", order, "_rank")
     ranked = join_on(ranked, quotas.select("territory", "quota"), ["territory"], "left")
     return ranked.withColumn("selected", F.col("candidate") & (F.col("_rank") <= F.col("quota"))).drop("_rank")
 
@@ -161,11 +131,11 @@ def account_rollup(lines: DataFrame, directory: DataFrame, config: PlanConfig =
     """One row per account, name, territory, tier, tier group and size.
 
     Rows without a territory are dropped.  The visit score is the account's
-    best line score.
+    best line score in that territory.
     """
     scored = visit_line_score(lines.filter(F.col("territory").isNotNull()), config)
-    best_visit = scored.groupBy("account_id").agg(F.max("line_visit_score").alias("visit_score"))
-    named = scored.join(account_names(directory), "account_id", "left").join(best_visit, "account_id", "left")
+    best_visit = scored.groupBy("account_id", "territory").agg(F.max("line_visit_score").alias("visit_score"))
+    named = scored.join(account_names(directory), "account_id", "left").join(best_visit, ["account_id", "territory"])
     return named.groupBy("account_id", "account_name", "territory", "tier", "tier_group", "size").agg(
         F.sum("monthly_opportunity").alias("total_opportunity"),
         F.sum("monthly_opportunity_volume").alias("total_opportunity_volume"),
@@ -278,12 +248,11 @@ def classify_opportunity(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     ))
 
 
-def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
+def opportunity_ranks(df: DataFrame) -> DataFrame:
     """Row numbers by opportunity within the account and within territory and line.
 
     The territory ranking breaks its last ties by the account ranking, so rows
-    repeated by fan-out get their two ranks in a consistent order.  Very large
-    territories are ranked with a range-partitioned sort.
+    repeated by fan-out get their two ranks in a consistent order.
     """
     in_account = Window.partitionBy("account_id").orderBy(
         F.col("monthly_opportunity").desc(), F.col("category").asc_nulls_last(), F.col("species").asc_nulls_last(),
@@ -293,16 +262,7 @@ def opportunity_ranks(df: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large:
     group = ["territory", "category", "species"]
     order = [F.col("monthly_opportunity").desc(), F.col("account_id").asc(), F.col("account_name").asc_nulls_last(),
              F.col("rank_in_account").asc()]
-    hot = hot_groups(ranked, ["territory"], config.hot_group_rows)
-    if large is False or hot.isEmpty():
-        return ranked.withColumn("rank_in_territory",
-                                 F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-    large, rest = split_hot(ranked, hot, ["territory"])
-    windowed = rest.withColumn("rank_in_territory",
-                               F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
-    spread = positions(large, group, order, "rank_in_territory").withColumn(
-        "rank_in_territory", F.col("rank_in_territory").cast("bigint"))
-    return windowed.unionByName(spread)
+    return positions(ranked, group, "monthly_opportunity", order, "rank_in_territory")
 
 
 def territory_account_counts(df: DataFrame) -> DataFrame:
@@ -313,25 +273,10 @@ def territory_account_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG,
-                large: bool | None = None) -> DataFrame:
-    """Planning rows with recency, policy, features, percentile and education scores.
-
-    Rows are hash-partitioned by territory once; the percentile windows
-    (territory, tier group) and the territory maximum all reuse that one
-    shuffle.  Territories above ``config.hot_group_rows`` rows are scored
-    with range-partitioned ranks and grouped maxima instead of windows.
-    ``large=False`` states that no territory can be that large (for example
-    because all planning rows together are fewer), which skips the check.
-    """
+def score_lines(plan: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Planning rows with recency, policy, features, percentile and education scores."""
     lines = score_features(contact_policy(action_recency(plan, run_date, config)))
-    hot = hot_groups(lines, ["territory"], config.hot_group_rows)
-    if large is False or hot.isEmpty():
-        return education_score(percentile_scores(lines.repartition("territory")), config)
-    large, rest = split_hot(lines, hot, ["territory"])
-    windowed = education_score(percentile_scores(rest.repartition("territory")), config)
-    spread = education_score(percentile_scores_large(large), config, windowed=False)
-    return windowed.unionByName(spread)
+    return education_score(percentile_scores(lines), config)
 
 
 def territory_plan_summary(recs: DataFrame) -> DataFrame:
@@ -339,10 +284,15 @@ def territory_plan_summary(recs: DataFrame) -> DataFrame:
 
     Accounts and lines recommended, education lines and accounts (and the
     share of accounts given education), sampled accounts, and the total
-    monthly opportunity of the recommended lines.
+    monthly opportunity of the recommended lines.  A line counts once, however
+    many names or tiers its account has.
     """
+    lines = recs.groupBy("territory", "account_id", "category", "species").agg(
+        F.max("education_flag").alias("education_flag"), F.max("sample_flag").alias("sample_flag"),
+        F.max("monthly_opportunity").alias("monthly_opportunity"),
+    )
     edu = F.col("education_flag") == 1
-    return recs.groupBy("territory").agg(
+    return lines.groupBy("territory").agg(
         F.count_distinct("account_id").alias("accounts"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(edu, F.lit(1))).alias("education_lines"),
@@ -364,15 +314,3 @@ MONTHLY_RECOMMENDATION_COLUMNS = [
     "months_since_sample", "rank_in_account", "rank_in_territory", "accounts", "sampled_accounts",
 ]
 
-
-def monthly_recommendations(plan: DataFrame, directory: DataFrame, sm: DataFrame, T: date, run_date: date,
-                            prior_pool: DataFrame | None = None, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scored, allocated, classified and ranked lines of the planning month."""
-    scored = score_lines(plan, run_date, config)
-    allocated = education_allocation(scored, config)
-    accounts = account_rollup(scored, directory, config)
-    acted = account_action(allocate_samples(action_eligibility(accounts, prior_pool, config), config))
-    lines = line_actions(acted, scored, allocated.select(*SERIES, "selected"), category_share(sm, T))
-    ranked = opportunity_ranks(classify_opportunity(lines, config), config)
-    counts = territory_account_counts(ranked)
-    return ranked.join(counts, "territory", "left").select(*MONTHLY_RECOMMENDATION_COLUMNS)

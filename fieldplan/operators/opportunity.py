@@ -230,7 +230,3 @@ OPPORTUNITY_COLUMNS = [
 ]
 
 
-def account_opportunity(sm: DataFrame, labels: DataFrame, ladder: DataFrame, T: date,
-                        config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The opportunity table as stored: one row per account line."""
-    return opportunity_table(sm, labels, ladder, T, config).select(*OPPORTUNITY_COLUMNS)

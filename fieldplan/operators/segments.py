@@ -5,8 +5,7 @@ percentile cut-offs of their tier pool, split by category breadth, placed in a
 quartile band of their segment, and given a next growth target.
 
 All per-account figures come from one grouped pass over the trailing window.
-Percentiles run over one row per account, far smaller than the spine; pools
-larger than ``hot_group_rows`` are ranked with a range-partitioned sort so no
+Percentiles run over one row per account, far smaller than the spine, and no
 single task holds a pool.  The cut-off tables they produce (a handful of
 rows) are broadcast.
 """
@@ -61,14 +60,6 @@ def account_profile(window: DataFrame) -> DataFrame:
     )
 
 
-def latest_streak(window: DataFrame) -> DataFrame:
-    return account_profile(window).select("account_id", "streak")
-
-
-def account_totals(window: DataFrame) -> DataFrame:
-    return account_profile(window).select("account_id", "tier", "sales_total", "volume_total", "breadth")
-
-
 def account_run_rate(profile: DataFrame, cap_months: int = 12) -> DataFrame:
     """Monthly run rate: totals over months active, capped; NULL when 0 months."""
     active = F.least(F.coalesce(F.col("streak"), F.lit(cap_months)), F.lit(cap_months))
@@ -105,10 +96,10 @@ def _all_pool_measures(spark) -> DataFrame:
     )
 
 
-def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
+def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per pool and measure, the outlier cut-off: an exact interpolated percentile."""
     ps = [config.outlier_pct["AB"], config.outlier_pct["C"]]
-    found = group_percentiles(_pool_measures(rates), ["pool", "measure"], "rate", ps, config.hot_group_rows, large)
+    found = group_percentiles(_pool_measures(rates), ["pool", "measure"], "rate", ps)
     picked = found.select(
         "pool", "measure",
         F.when(F.col("pool") == "AB", F.col("p")[0]).otherwise(F.col("p")[1]).alias("cutoff"),
@@ -116,8 +107,7 @@ def outlier_cutoffs(rates: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large
     return _all_pool_measures(rates.sparkSession).join(F.broadcast(picked), ["pool", "measure"], "left")
 
 
-def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEFAULT_CONFIG,
-                 large: bool | None = None) -> DataFrame:
+def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Size thresholds among accounts strictly below their pool's outlier cut-off."""
     ab, c = config.size_pcts["AB"], config.size_pcts["C"]
     below = (
@@ -125,7 +115,7 @@ def size_cutoffs(rates: DataFrame, outliers: DataFrame, config: PlanConfig = DEF
         .join(F.broadcast(outliers), ["pool", "measure"])
         .filter(F.col("rate") < F.col("cutoff"))
     )
-    found = group_percentiles(below, ["pool", "measure"], "rate", list(ab) + list(c), config.hot_group_rows, large)
+    found = group_percentiles(below, ["pool", "measure"], "rate", list(ab) + list(c))
     is_ab = F.col("pool") == "AB"
     picked = found.select(
         "pool", "measure",
@@ -180,7 +170,7 @@ def size_segment(rates: DataFrame, outliers: DataFrame, sizes: DataFrame) -> Dat
     )
 
 
-def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
+def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Accounts at or below their size group's breadth percentile need a wider assortment.
 
     Eligible: pool AB outside Outliers, and pool C sized Large.
@@ -190,9 +180,7 @@ def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG, la
     )
     marked = sized.withColumn("eligible", F.coalesce(eligible, F.lit(False)))
     p25 = group_percentiles(
-        marked.filter("eligible"), ["pool", "sales_size"], "breadth", [config.assortment_pct], config.hot_group_rows,
-        large,
-    ).select("pool", "sales_size", F.col("p")[0].alias("breadth_p25"))
+        marked.filter("eligible"), ["pool", "sales_size"], "breadth", [config.assortment_pct]).select("pool", "sales_size", F.col("p")[0].alias("breadth_p25"))
     joined = marked.join(F.broadcast(p25), ["pool", "sales_size"], "left")
     assortment = (
         F.when(~F.col("eligible"), F.lit(None).cast("string"))
@@ -202,7 +190,7 @@ def assortment_segment(sized: DataFrame, config: PlanConfig = DEFAULT_CONFIG, la
     return joined.withColumn("assortment", assortment).drop("eligible", "breadth_p25")
 
 
-def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG, large: bool | None = None) -> DataFrame:
+def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Band each account's rate by the quartiles of its segment label, per measure.
 
     Sales quartiles are taken within the size-plus-assortment label, volume
@@ -218,7 +206,7 @@ def quartile_band(assorted: DataFrame, config: PlanConfig = DEFAULT_CONFIG, larg
 
     def quartiles(label: str, rate: str, prefix: str) -> DataFrame:
         pool = labelled.filter(F.col(label).isNotNull() & (F.col(label) != "Outliers"))
-        return group_percentiles(pool, [label], rate, [lo, hi], config.hot_group_rows, large).select(
+        return group_percentiles(pool, [label], rate, [lo, hi]).select(
             label, F.col("p")[0].alias(f"{prefix}_p25"), F.col("p")[1].alias(f"{prefix}_p75"))
 
     def band(size: str, rate: str, prefix: str):
@@ -267,23 +255,6 @@ def activity_summary(activity: DataFrame) -> DataFrame:
     return activity.groupBy("account_id").agg(*aggs)
 
 
-def segment_pipeline(spine: DataFrame, run_date: date, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sized, assorted and banded accounts (one row per account in the window)."""
-    profile = account_profile(trailing_window(spine, run_date, config.trailing_months))
-    rates = account_run_rate(profile, config.trailing_months)
-    outliers = outlier_cutoffs(rates, config)
-    sizes = size_cutoffs(rates, outliers, config)
-    sized = size_segment(rates, outliers, sizes)
-    return quartile_band(assortment_segment(sized, config), config)
-
-
-def account_segments(spine: DataFrame, activity_log: DataFrame, run_date: date,
-                     config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The account segment table with all-history field activity attached."""
-    banded = segment_pipeline(spine, run_date, config)
-    return attach_activity(banded, activity_summary(clean_activity(activity_log)))
-
-
 def attach_activity(banded: DataFrame, summary: DataFrame) -> DataFrame:
     """Segment columns with NULL rates shown as 0, plus all-history activity by account."""
     return banded.join(summary, "account_id", "left").select(

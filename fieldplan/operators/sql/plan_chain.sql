@@ -70,7 +70,7 @@ alloc AS (
 ),
 names AS (SELECT DISTINCT account_id, account_name FROM account_directory),
 best_visit AS (
-    SELECT account_id, max(line_visit_score) AS visit_score FROM edu WHERE territory IS NOT NULL GROUP BY account_id
+    SELECT account_id, territory, max(line_visit_score) AS visit_score FROM edu WHERE territory IS NOT NULL GROUP BY account_id, territory
 ),
 rollup AS (
     SELECT e.account_id, n.account_name, e.territory, e.tier, e.tier_group, e.size,
@@ -78,7 +78,7 @@ rollup AS (
            max(e.days_since_visit) AS days_since_visit, max(e.months_since_sample) AS months_since_sample,
            max(e.visit_every_days) AS visit_every_days, max(e.sample_every_months) AS sample_every_months,
            max(b.visit_score) AS visit_score
-    FROM edu e LEFT JOIN names n ON n.account_id = e.account_id LEFT JOIN best_visit b ON b.account_id = e.account_id
+    FROM edu e LEFT JOIN names n ON n.account_id = e.account_id LEFT JOIN best_visit b ON b.account_id = e.account_id AND b.territory = e.territory
     WHERE e.territory IS NOT NULL
     GROUP BY e.account_id, n.account_name, e.territory, e.tier, e.tier_group, e.size
 ),

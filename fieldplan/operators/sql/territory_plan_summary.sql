@@ -12,4 +12,8 @@ SELECT territory, count(DISTINCT account_id) AS accounts, count(*) AS lines,
        count(DISTINCT CASE WHEN sample_flag = 1 THEN account_id END) AS sampled_accounts,
        100.0 * count(DISTINCT CASE WHEN education_flag = 1 THEN account_id END) / count(DISTINCT account_id) AS education_account_pct,
        sum(monthly_opportunity) AS total_monthly_opportunity
-FROM flagged GROUP BY territory
+FROM (
+    SELECT territory, account_id, category, species, max(education_flag) AS education_flag, max(sample_flag) AS sample_flag,
+           max(monthly_opportunity) AS monthly_opportunity
+    FROM flagged GROUP BY territory, account_id, category, species
+) GROUP BY territory

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldplan import audit
@@ -373,11 +373,11 @@ def top_seller_rate(spark: SparkSession, data_dir: str, run: PlanRun | None = No
 
 
 def _long_form(summaries: dict[str, DataFrame]) -> DataFrame:
-    """Stack small summary tables into (check, row, metric, value) text rows."""
+    """Stack small summary tables into (check, row, metric, value) text rows, numbered in the order of their values."""
     parts = []
     for name, df in summaries.items():
         cols = df.columns
-        numbered = df.withColumn("_row", F.monotonically_increasing_id())
+        numbered = df.withColumn("_row", F.row_number().over(Window.orderBy(*cols)).cast("long") - 1)
         stacked = numbered.select(
             "_row",
             F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("string").alias("value"))
@@ -389,7 +389,7 @@ def _long_form(summaries: dict[str, DataFrame]) -> DataFrame:
 
 def production_validation(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Validate the locally built report against the production export."""
-    local = _run(spark, data_dir, run).report
+    local = _run(spark, data_dir, run).stored_report
     production = read_table(spark, data_dir, "production_report")
     return _long_form(audit.production_validation(local, production))
 
@@ -400,7 +400,7 @@ def baseline_regression(spark: SparkSession, data_dir: str, run: PlanRun | None
     dest = fresh_path(spark, "baseline")
     sinks.snapshot_run(production, dest, note="baseline for regression")
     base, _ = sinks.read_snapshot(spark, dest)
-    current = _run(spark, data_dir, run).report
+    current = _run(spark, data_dir, run).stored_report
     return _long_form(audit.baseline_regression(current, base))
 
 
@@ -410,8 +410,4 @@ def snapshot_self_diff(spark: SparkSession, data_dir: str, run: PlanRun | None =
     dest = fresh_path(spark, "self-diff")
     sinks.snapshot_run(production, dest, note="self-diff")
     base, _ = sinks.read_snapshot(spark, dest)
-    keys = audit.diff_keys(production, base).withColumn("_k", F.lit(1))
-    changed = audit.diff_columns(production, base).agg(
-        F.coalesce(F.sum("changed"), F.lit(0)).cast("bigint").alias("changed_total")
-    ).withColumn("_k", F.lit(1))
-    return keys.join(changed, "_k").drop("_k")
+    return audit.diff_copies(production, base)

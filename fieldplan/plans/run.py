@@ -74,23 +74,13 @@ class PlanRun:
     def rates(self) -> DataFrame:
         return self._keep(segments.account_run_rate(self.profile, self.config.trailing_months), "run_rates")
 
-    @cached_property
-    def large_pools(self) -> bool:
-        """Whether a tier pool could exceed the size handled in one task: only if all accounts together do."""
-        return self.rates.count() > self.config.hot_group_rows
-
-    @property
-    def _pool_hint(self) -> bool | None:
-        """False when no pool can be large; None lets each step check its groups."""
-        return None if self.large_pools else False
-
     @cached_property
     def outliers(self) -> DataFrame:
-        return segments.outlier_cutoffs(self.rates, self.config, self._pool_hint)
+        return self._keep(segments.outlier_cutoffs(self.rates, self.config), "outlier_cutoffs")
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return segments.size_cutoffs(self.rates, self.outliers, self.config, self._pool_hint)
+        return self._keep(segments.size_cutoffs(self.rates, self.outliers, self.config), "size_cutoffs")
 
     @cached_property
     def sized(self) -> DataFrame:
@@ -98,11 +88,11 @@ class PlanRun:
 
     @cached_property
     def assorted(self) -> DataFrame:
-        return segments.assortment_segment(self.sized, self.config, self._pool_hint)
+        return self._keep(segments.assortment_segment(self.sized, self.config), "assortment")
 
     @cached_property
     def banded(self) -> DataFrame:
-        return self._keep(segments.quartile_band(self.assorted, self.config, self._pool_hint),
+        return self._keep(segments.quartile_band(self.assorted, self.config),
                           "banded_accounts")
 
     @cached_property
@@ -173,24 +163,13 @@ class PlanRun:
         """Planning rows: the enriched forecast of month T + offset only."""
         return self._keep(self.final_rows([self.config.planning_offset]), "planning_rows")
 
-    @cached_property
-    def large_territories(self) -> bool:
-        """Whether a territory could exceed the size handled in one task: only if all planning rows do."""
-        return self.plan.count() > self.config.hot_group_rows
-
-    @property
-    def _territory_hint(self) -> bool | None:
-        """False when no territory can be large; None lets each step check its territories."""
-        return None if self.large_territories else False
-
     @cached_property
     def scored(self) -> DataFrame:
-        large = self._territory_hint
-        return self._keep(actions.score_lines(self.plan, self.run_date, self.config, large), "scored_lines")
+        return self._keep(actions.score_lines(self.plan, self.run_date, self.config), "scored_lines")
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return actions.education_allocation(self.scored, self.config, self._territory_hint)
+        return actions.education_allocation(self.scored, self.config)
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -219,11 +198,8 @@ class PlanRun:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        ranked = self._keep(
-            actions.opportunity_ranks(actions.classify_opportunity(self.lines, self.config), self.config,
-                                      self._territory_hint),
-            "ranked_lines",
-        )
+        classified = self._keep(actions.classify_opportunity(self.lines, self.config), "classified_lines")
+        ranked = self._keep(actions.opportunity_ranks(classified), "ranked_lines")
         counts = actions.territory_account_counts(ranked)
         return ranked.join(counts, "territory", "left").select(*actions.MONTHLY_RECOMMENDATION_COLUMNS)
 
@@ -231,6 +207,11 @@ class PlanRun:
     def report(self) -> DataFrame:
         return report.recommendation_report(self.recommendations, self.table("account_directory"), self.run_date)
 
+    @cached_property
+    def stored_report(self) -> DataFrame:
+        """The report, computed once for the audits that read it many times."""
+        return self._keep(self.report, "report")
+
     def stages(self) -> dict[str, DataFrame]:
         """The derived stage tables of a run, in build order."""
         return {

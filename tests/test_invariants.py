@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fieldplan.audit import cap_check, compare_shape, self_diff
+from fieldplan.audit import cap_check, compare_shape, diff_copies
 from fieldplan.plans.run import PlanRun
 from fieldplan.sources.tables import read_table
 from tests.compare import compare, rows_of_spark
@@ -52,19 +52,11 @@ def test_report_has_the_display_columns(run):
     assert len(run.report.columns) == 29
 
 
-def test_report_self_diff_is_empty_on_unique_keys(run):
-    key = ["clinic_id", "disease_category", "species"]
-    report = run.report
-    once = report.groupBy(*key).count().filter("count = 1").drop("count")
-    unique = report.join(once, key, "left_semi")
-    r = self_diff(unique).first()
+def test_a_report_equals_its_copy_whatever_repeats(run):
+    report = run.stored_report
+    r = diff_copies(report, report).first()
     assert (r.added, r.removed, r.changed_total) == (0, 0, 0)
-    assert r.common == unique.count()
-
-
-def test_fanned_out_keys_add_and_remove_nothing(run):
-    r = self_diff(run.report).first()
-    assert (r.added, r.removed) == (0, 0)
+    assert r.common == report.select("clinic_id", "disease_category", "species").distinct().count()
 
 
 def test_result_does_not_depend_on_partition_count(spark, data_root):

@@ -8,10 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldplan.config import PlanConfig
-from fieldplan.functions.ranking import cume_dist, exact_percentiles, hot_groups, positions, split_hot
-from fieldplan.operators import actions, segments
-from fieldplan.plans.run import PlanRun
+from fieldplan.functions.ranking import cume_dist, group_percentiles, positions, step
 from tests.compare import compare, rows_of_spark
 
 
@@ -30,69 +27,40 @@ def skewed(spark):
 
 
 def test_positions_match_row_number(skewed):
-    order = [F.col("value").desc_nulls_last(), F.col("id").asc()]
-    expected = skewed.withColumn("pos", F.row_number().over(Window.partitionBy("territory").orderBy(*order)))
-    got = positions(skewed, ["territory"], order, "pos").select(*expected.columns)
+    scored = skewed.withColumn("value", F.greatest(F.col("value") - 40, F.lit(0.0)))  # most rows tie at zero
+    order = [F.col("value").desc(), F.col("id").asc()]
+    expected = scored.withColumn("pos", F.row_number().over(Window.partitionBy("territory").orderBy(*order)))
+    got = positions(scored, ["territory"], "value", order, "pos", tie_id="id").select(*expected.columns)
     assert compare(rows_of_spark(got), rows_of_spark(expected)) is None
 
 
 def test_cume_dist_matches_window(skewed):
     w = Window.partitionBy("territory").orderBy(F.col("value").asc_nulls_last())
     expected = skewed.withColumn("cd", F.cume_dist().over(w))
-    got = cume_dist(skewed, ["territory"], "value", "cd").select(*expected.columns)
+    got = cume_dist(skewed, ["territory"], {"value": "cd"}).select(*expected.columns)
     assert compare(rows_of_spark(got), rows_of_spark(expected)) is None
 
 
-def test_hot_split_keeps_every_row(skewed):
-    hot = hot_groups(skewed, ["territory"], 100)
-    assert [r.territory for r in hot.collect()] == ["big"]
-    large, rest = split_hot(skewed, hot, ["territory"])
-    assert large.count() + rest.count() == skewed.count()
-    assert rest.filter(F.col("territory").isNull()).count() == 2
-
-
-def test_scoring_is_the_same_with_every_territory_treated_as_large(spark, data_root):
-    run = PlanRun(spark, f"{data_root}/odd")
-    plan = run.plan
-    small = actions.score_lines(plan, run.run_date, PlanConfig())
-    large = actions.score_lines(plan, run.run_date, PlanConfig(hot_group_rows=1))
-    cols = ["account_id", "category", "species", "tier", "territory", "pct_expected", "pct_growth", "pct_trend",
-            "pct_new", "base", "raw_score", "education_score"]
-    assert compare(rows_of_spark(large.select(*cols)), rows_of_spark(small.select(*cols))) is None
-    alloc_small = actions.education_allocation(small, PlanConfig())
-    alloc_large = actions.education_allocation(small, PlanConfig(hot_group_rows=1))
-    key = ["account_id", "category", "species", "tier", "territory", "quota", "selected"]
-    assert compare(rows_of_spark(alloc_large.select(*key)), rows_of_spark(alloc_small.select(*key))) is None
-
-
-def test_territory_ranks_are_the_same_for_large_territories(spark, data_root):
-    run = PlanRun(spark, f"{data_root}/odd")
-    lines = actions.classify_opportunity(run.lines)
-    cols = ["account_id", "account_name", "category", "species", "territory", "rank_in_account", "rank_in_territory"]
-    small = actions.opportunity_ranks(lines, PlanConfig()).select(*cols)
-    large = actions.opportunity_ranks(lines, PlanConfig(hot_group_rows=1)).select(*cols)
-    assert compare(rows_of_spark(large), rows_of_spark(small)) is None
-
-
-def test_exact_percentiles_match_spark_percentile(skewed):
+def test_percentiles_match_spark(skewed):
     ps = [0.0, 0.25, 0.33, 0.5, 0.9, 0.95, 0.97, 1.0]
-    expected = skewed.groupBy("territory").agg(F.percentile("value", ps).alias("p"))
-    got = exact_percentiles(skewed, ["territory"], "value", ps)
-    exp = {r.territory: r.p for r in expected.collect()}
-    out = {r.territory: r.p for r in got.collect()}
-    assert set(out) == {k for k, v in exp.items() if v is not None}
-    for k, values in out.items():
-        assert values == pytest.approx(exp[k], rel=1e-12, abs=1e-12)
-
-
-def test_segments_are_the_same_with_every_pool_treated_as_large(spark, data_root):
-    run = PlanRun(spark, f"{data_root}/odd")
-    rates = run.rates
-
-    def banded(config):
-        outliers = segments.outlier_cutoffs(rates, config)
-        sized = segments.size_segment(rates, outliers, segments.size_cutoffs(rates, outliers, config))
-        return segments.quartile_band(segments.assortment_segment(sized, config), config).select(
-            "account_id", "sales_size", "volume_size", "assortment", "sales_band", "volume_band")
-
-    assert compare(rows_of_spark(banded(PlanConfig(hot_group_rows=1))), rows_of_spark(banded(PlanConfig()))) is None
+    expected = {r.territory: r.p for r in skewed.groupBy("territory").agg(F.percentile("value", ps).alias("p")).collect()}
+    got = {r.territory: r.p for r in group_percentiles(skewed, ["territory"], "value", ps).collect()}
+    assert set(got) == {k for k, v in expected.items() if v is not None}
+    for k, values in got.items():
+        assert values == pytest.approx(expected[k], rel=1e-12, abs=1e-12)
+
+
+def test_steps_never_fall_as_values_grow(spark):
+    values = [-1e300, -5.0, -1.0, -1e-300, 0.0, 5e-324, 0.3, 1.0, 1.001, 2.0, 1e308]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", step(F.col("v")).alias("s")).collect()
+    steps = [r.s for r in sorted(rows, key=lambda r: r.v)]
+    assert steps == sorted(steps)
+    assert len({r.s for r in rows if r.v == 0}) == 1
+
+
+def test_rows_of_one_value_are_dealt_over_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id", "'big' AS territory", "IF(id % 50 = 0, id, 0) * 1.0D AS value")
+    order = [F.col("value").desc(), F.col("id").asc()]
+    placed = positions(rows, ["territory"], "value", order, "pos", tie_id="id")
+    largest = placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 10_000
