@@ -56,6 +56,7 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.library = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.merge = self.library.model.tokenize
         self.type = np.dtype("<u2") if self.library.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.exact: dict[str, bytes] = {}
@@ -85,6 +86,8 @@ class Encoder(dict):
         return self.encode_exact(first) + b"".join(map(self.__getitem__, others))
 
     def encode(self, text: str) -> np.ndarray:
+        if any(token in text for token in self.special):  # they end the text before them, white space included
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.type)
         ids = self.encode_exact("\n").join(map(self.encode_line, LINE_END.split(text)))
         if len(self) + len(self.exact) > CACHED_CHUNKS:
             self.clear()
