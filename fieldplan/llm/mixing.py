@@ -86,7 +86,8 @@ def draw(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
 def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """The mixed collection itself: every document's row as often as it is drawn, with all its columns."""
     sizes = documents.select("source", word_count(F.col("text")).alias("size"))
-    targets = source_targets(sizes, weights, most).select(F.struct("source", "rate").alias("_of"))
+    # Stored, so that the planner knows how small the table is and leaves the documents where they are.
+    targets = store(source_targets(sizes, weights, most), "mix-targets").select(F.struct("source", "rate").alias("_of"))
     repeated = documents.join(targets, F.col("source").eqNullSafe(F.col("_of.source"))).withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), copies(F.col("_of.rate"), F.col("doc_id"), seed).cast("int")))
     )
