@@ -161,6 +161,31 @@ def top_seller_rate(report: DataFrame) -> DataFrame:
     ).withColumn("rate_pct", F.try_divide(100.0 * F.col("matches"), F.col("rows").cast("double")))
 
 
+def _scores(report: DataFrame, side: str) -> DataFrame:
+    counts = report.agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(F.col("disease_category_education_flag") == 1, F.lit(1))).alias("education_rows"),
+    ).select(F.lit(side).alias("side"), "*")
+    stats = opportunity_stats(report).filter("mode = 'skip'").select(F.lit(side).alias("side"), "mean", "median", "max", "pct_zero")
+    top = top_seller_rate(report).select(F.lit(side).alias("side"), F.col("rate_pct").alias("top_seller_pct"))
+    sampled = (
+        report.filter(F.col("has_sample") & F.col("clinic_sales_rep_or_tm").isNotNull())
+        .groupBy("clinic_sales_rep_or_tm").agg(F.count_distinct("clinic_id").alias("n"))
+        .agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("max_sampled")).select(F.lit(side).alias("side"), "*")
+    )
+    return counts.join(stats, "side", "left").join(top, "side").join(sampled, "side").select(
+        "side", "rows", "mean", "median", "max", "pct_zero", "top_seller_pct", "max_sampled", "education_rows"
+    )
+
+
+def regression_scorecard(current: DataFrame, base: DataFrame) -> DataFrame:
+    """Two rows, ``current`` and ``base``: opportunity distribution, top-seller rate and action caps of each report.
+
+    Opportunities that are no plain numbers are left out of mean, median and maximum.
+    """
+    return _scores(current, "current").unionByName(_scores(base, "base"))
+
+
 def diff_keys(current: DataFrame, base: DataFrame, key=KEY) -> DataFrame:
     """Counts of keys only in the current run, only in the base, and in both."""
     cur = current.select(*key).distinct().withColumn("_cur", F.lit(1))

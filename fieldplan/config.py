@@ -8,15 +8,11 @@ values the monthly planning process is calibrated with.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date
 from decimal import Decimal
 
 
 @dataclass(frozen=True)
 class PlanConfig:
-    # Day the monthly run happens; segments, recency and the scheduled month use it.
-    run_date: date = date(2026, 11, 4)
-
     # Segmentation: trailing window length and percentile cut-offs per tier pool.
     trailing_months: int = 12
     outlier_pct: dict = field(default_factory=lambda: {"AB": 0.95, "C": 0.97})

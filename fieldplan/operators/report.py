@@ -63,19 +63,29 @@ def explain_action(report: DataFrame) -> DataFrame:
     })
 
 
-def account_reps(directory: DataFrame) -> DataFrame:
-    """One territory manager per account and name, so the report does not fan out further."""
-    return directory.groupBy("account_id", "account_name").agg(F.max("rep_name").alias("rep_name"))
+def territory_columns(accounts: DataFrame, summary: DataFrame, directory: DataFrame) -> DataFrame:
+    """What the report's territory and manager columns carry for each account.
+
+    The territory is the directory's code, and the manager column holds the
+    territory's description.  Accounts without a description are not reported;
+    one with several codes or descriptions has every pairing.
+    """
+    described = summary.filter(F.col("territory").isNotNull()).select("account_id", "territory").distinct()
+    codes = directory.select("account_id", "territory_code").distinct()
+    return (
+        described.join(accounts.select("account_id").distinct(), "account_id", "left_semi").join(codes, "account_id", "left")
+        .select(F.col("account_id").alias("clinic_id"), F.col("territory_code").alias("clinic_territory"),
+                F.col("territory").alias("clinic_sales_rep_or_tm"))
+    )
 
 
 def recommendation_report(recs: DataFrame, directory: DataFrame, run_date: date) -> DataFrame:
-    """The display report: one row per recommended account line.
+    """The display report: each recommended account line, once per directory name and code of its account.
 
-    The territory column carries the territory description and the manager
-    column the territory manager, as in the production export.
+    The territory and manager columns are those of :func:`territory_columns`.
     """
-    reps = account_reps(directory)
-    rows = recs.join(reps, ["account_id", "account_name"], "left")
+    codes = directory.select("account_id", F.col("account_name").alias("_name"), "territory_code").distinct()
+    rows = recs.join(codes, "account_id", "left")
     return rows.select(
         F.col("account_id").alias("clinic_id"),
         F.col("account_name").alias("clinic_name"),
@@ -88,8 +98,8 @@ def recommendation_report(recs: DataFrame, directory: DataFrame, run_date: date)
         F.col("size").alias("cluster"),
         F.col("rank_in_account").alias("opportunity_ranking_within_clinic"),
         F.col("rank_in_territory").alias("opportunity_ranking_within_tm"),
-        F.col("territory").alias("clinic_territory"),
-        F.col("rep_name").alias("clinic_sales_rep_or_tm"),
+        F.col("territory_code").alias("clinic_territory"),
+        F.col("territory").alias("clinic_sales_rep_or_tm"),
         F.col("action").alias("action_recommendation"),
         F.col("sample").alias("has_sample"),
         reason("action").alias("reason"),

@@ -26,7 +26,8 @@ def _buying_by_calendar_month(series_months: DataFrame) -> DataFrame:
     )
 
 
-def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
+def shares(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Each calendar month's part of the group's ``sales`` and ``volume``."""
     w = Window.partitionBy(*keys)
     return df.select(
         *keys,
@@ -38,7 +39,7 @@ def _shares(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def account_seasonality(series_months: DataFrame) -> DataFrame:
     """Per series and calendar month: exact share of the series' buying."""
-    return _shares(_buying_by_calendar_month(series_months), SERIES)
+    return shares(_buying_by_calendar_month(series_months), SERIES)
 
 
 def peer_seasonality(series_months: DataFrame, ladder: DataFrame) -> DataFrame:
@@ -53,4 +54,4 @@ def peer_seasonality(series_months: DataFrame, ladder: DataFrame) -> DataFrame:
         .groupBy("tier_group", "sales_size", "category", "species", "cal_month")
         .agg(F.sum("sales").alias("sales"), F.sum("volume").alias("volume"))
     )
-    return _shares(grouped, ["tier_group", "sales_size", "category", "species"])
+    return shares(grouped, ["tier_group", "sales_size", "category", "species"])

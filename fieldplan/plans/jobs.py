@@ -2,21 +2,23 @@
 
 Every job reads the raw tables from ``data_dir`` and returns one DataFrame with
 a fixed column list; nothing is collected.  Passing ``run`` (a ``PlanRun`` over
-the same folder) lets several jobs share that run's materialized stages.  The run date defaults to the
-configured planning date.  Jobs that write (stage outputs, exports, snapshots)
+the same folder) lets several jobs share that run's materialized stages; without
+one, jobs plan for ``RUN_DATE``.  Jobs that write (stage outputs, exports, snapshots)
 write to a fresh folder under the shared work folder and return what they read
 back.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldplan import audit
-from fieldplan.operators import actions, forecast, opportunity, quality, report, segments
+from fieldplan.functions.numeric import add_months
+from fieldplan.operators import actions, forecast, history, lapse, ledger, opportunity, quality, report, segments
 from fieldplan.operators.approx import approx_cutoffs
 from fieldplan.plans.run import PlanRun
 from fieldplan.session import fresh_path
@@ -24,11 +26,13 @@ from fieldplan.sources import sinks
 from fieldplan.sources.tables import INPUT_TABLES, read_table
 
 SERIES_COLS = ["account_id", "category", "species"]
+#: The day for which jobs plan unless they are given a run.
+RUN_DATE = date(2026, 11, 4)
 
 
 def _run(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> PlanRun:
     """The given run (sharing its stages across jobs), or a fresh one for ``data_dir``."""
-    return run if run is not None else PlanRun(spark, data_dir)
+    return run if run is not None else PlanRun(spark, data_dir, RUN_DATE)
 
 
 # Loading and profiling ---------------------------------------------------------
@@ -303,6 +307,53 @@ def monthly_recommendations(spark: SparkSession, data_dir: str, run: PlanRun | N
     return _run(spark, data_dir, run).recommendations
 
 
+# Looking back ------------------------------------------------------------------
+
+def segment_history(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """The last twelve monthly segmentations from what was loaded at the time, and who moved."""
+    now = _run(spark, data_dir, run)
+    run_dates = [add_months(now.as_of, back).replace(day=7) for back in range(-10, 2)]
+    known = now.keep(history.known_rows(now.spine, run_dates), "known_rows")
+    runs = []
+    for i, day in enumerate(run_dates):
+        then = PlanRun(spark, data_dir, day, now.config, tables={"sales_spine": known.filter(F.col("known_to") <= i)})
+        runs.append(then.banded.select(F.lit(day).alias("run_date"), "account_id", "tier", "sales_size", "sales_band"))
+    return history.segment_moves(reduce(DataFrame.unionByName, runs))
+
+
+def opportunity_backtest(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """The opportunity as estimated half a year ago, beside what the accounts went on to buy."""
+    now, months = _run(spark, data_dir, run), 6
+    since = add_months(now.as_of, -months)
+    spine = now.table("sales_spine").filter(F.col("month") <= F.lit(since))
+    then = PlanRun(spark, data_dir, add_months(since, 1).replace(day=4), now.config, tables={"sales_spine": spine}, as_of=since)
+    return history.opportunity_outcome(then.opportunity, now.series_months, since, months)
+
+
+def action_payoff(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Sales before and after account months with and without each field action."""
+    run = _run(spark, data_dir, run)
+    return history.action_payoff(run.spine, run.activity, run.as_of)
+
+
+def lapse_risk(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
+    """Score the lines active in the latest month and store them at ``path`` (a fresh folder by default).
+
+    Returned are the scores as of three months earlier, whose outcome is known by now.
+    """
+    run = _run(spark, data_dir, run)
+    lapse.lapse_risk(run.series_months, run.labels, run.as_of).write.parquet(path or fresh_path(spark, "lapse_risk"))
+    return lapse.lapse_risk(run.series_months, run.labels, add_months(run.as_of, -lapse.AHEAD))
+
+
+def series_month_ledger(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
+    """Merge the loads that the ledger at ``path`` lacks, and read it; without a path, a new ledger is built."""
+    spine, path = _run(spark, data_dir, run).spine, path or fresh_path(spark, "ledger")
+    for load in ledger.loads_of(spine):
+        ledger.merge_load(spine, path, load)
+    return ledger.read_ledger(spark, path)
+
+
 # Report, sinks and audits -------------------------------------------------------
 
 def recommendation_report(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -316,6 +367,18 @@ def recommendation_run(spark: SparkSession, data_dir: str, run: PlanRun | None =
     return spark.read.parquet(path)
 
 
+def report_territory_columns(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    run = _run(spark, data_dir, run)
+    return report.territory_columns(run.spine, run.table("action_summary"), run.table("account_directory"))
+
+
+def run_archive(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None,
+                overwrite: bool = False) -> DataFrame:
+    """Freeze all stage tables of a run at ``path`` (a fresh folder by default) and return the manifest."""
+    run = _run(spark, data_dir, run)
+    return sinks.archive_run(spark, run.stages, path or fresh_path(spark, "archive"), run.run_date, overwrite)
+
+
 def attach_directory(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     rep = read_table(spark, data_dir, "production_report")
     return report.attach_directory(rep, read_table(spark, data_dir, "account_directory")).select(

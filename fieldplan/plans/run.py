@@ -8,10 +8,15 @@ work folder named by ``spark.checkpoint.dir``.  That cuts the lineage, so a
 lost executor recomputes from the last checkpoint, stops every consumer from
 rescanning the spine, and keeps the optimizer from re-planning the shared
 subtree once per consumer.  ``materialize=False`` keeps everything lazy.
+
+Inputs come from ``data_dir`` unless ``tables`` gives a table, for instance one
+imported from CSV or cut back to an earlier month.  ``as_of`` overrides the
+latest month in the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
@@ -21,19 +26,23 @@ from fieldplan.config import DEFAULT_CONFIG, PlanConfig
 from fieldplan.functions.numeric import SERIES
 from fieldplan.operators import actions, forecast, opportunity, report, seasonality, segments
 from fieldplan.session import fresh_path
-from fieldplan.sources.tables import load_sales_spine, read_table
+from fieldplan.sources.tables import exact_measures, read_table
 
 
 class PlanRun:
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: date | None = None,
-                 config: PlanConfig = DEFAULT_CONFIG, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, run_date: date, config: PlanConfig = DEFAULT_CONFIG,
+                 materialize: bool = True, tables: Mapping[str, DataFrame] | None = None, as_of: date | None = None):
+        if run_date is None:
+            raise ValueError("a planning run needs a run date")
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
-        self.run_date = run_date or config.run_date
+        self.run_date = run_date
         self.materialize = materialize
+        self.tables = dict(tables or {})
+        self.given_month = as_of
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a shared stage as Parquet under the work folder and read it back."""
         if not self.materialize:
             return df
@@ -43,23 +52,23 @@ class PlanRun:
 
     # Inputs -----------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def spine(self) -> DataFrame:
-        return load_sales_spine(self.spark, self.data_dir)
+        return exact_measures(self.table("sales_spine"))
 
     @cached_property
     def as_of(self) -> date:
-        return opportunity.as_of_value(self.spine)
+        return self.given_month or opportunity.as_of_value(self.spine)
 
     @cached_property
     def series_months(self) -> DataFrame:
-        return self._keep(opportunity.series_months(self.spine), "series_months")
+        return self.keep(opportunity.series_months(self.spine), "series_months")
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self._keep(opportunity.series_month_labels(self.spine), "series_month_labels")
+        return self.keep(opportunity.series_month_labels(self.spine), "series_month_labels")
 
     # Segments ----------------------------------------------------------------
     @cached_property
@@ -72,15 +81,15 @@ class PlanRun:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return self._keep(segments.account_run_rate(self.profile, self.config.trailing_months), "run_rates")
+        return self.keep(segments.account_run_rate(self.profile, self.config.trailing_months), "run_rates")
 
     @cached_property
     def outliers(self) -> DataFrame:
-        return self._keep(segments.outlier_cutoffs(self.rates, self.config), "outlier_cutoffs")
+        return self.keep(segments.outlier_cutoffs(self.rates, self.config), "outlier_cutoffs")
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return self._keep(segments.size_cutoffs(self.rates, self.outliers, self.config), "size_cutoffs")
+        return self.keep(segments.size_cutoffs(self.rates, self.outliers, self.config), "size_cutoffs")
 
     @cached_property
     def sized(self) -> DataFrame:
@@ -88,11 +97,11 @@ class PlanRun:
 
     @cached_property
     def assorted(self) -> DataFrame:
-        return self._keep(segments.assortment_segment(self.sized, self.config), "assortment")
+        return self.keep(segments.assortment_segment(self.sized, self.config), "assortment")
 
     @cached_property
     def banded(self) -> DataFrame:
-        return self._keep(segments.quartile_band(self.assorted, self.config),
+        return self.keep(segments.quartile_band(self.assorted, self.config),
                           "banded_accounts")
 
     @cached_property
@@ -109,7 +118,7 @@ class PlanRun:
 
     @cached_property
     def ladder(self) -> DataFrame:
-        return self._keep(segments.growth_ladder(self.segments), "growth_ladder")
+        return self.keep(segments.growth_ladder(self.segments), "growth_ladder")
 
     # Seasonality and opportunity ---------------------------------------------
     @cached_property
@@ -138,7 +147,7 @@ class PlanRun:
 
     @cached_property
     def opportunity(self) -> DataFrame:
-        return self._keep(
+        return self.keep(
             opportunity.opportunity_table(self.series_months, self.labels, self.ladder, self.as_of, self.config),
             "opportunity",
         )
@@ -161,11 +170,11 @@ class PlanRun:
     @cached_property
     def plan(self) -> DataFrame:
         """Planning rows: the enriched forecast of month T + offset only."""
-        return self._keep(self.final_rows([self.config.planning_offset]), "planning_rows")
+        return self.keep(self.final_rows([self.config.planning_offset]), "planning_rows")
 
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(actions.score_lines(self.plan, self.run_date, self.config), "scored_lines")
+        return self.keep(actions.score_lines(self.plan, self.run_date, self.config), "scored_lines")
 
     @cached_property
     def allocated(self) -> DataFrame:
@@ -177,7 +186,7 @@ class PlanRun:
 
     @cached_property
     def eligibility(self) -> DataFrame:
-        return self._keep(actions.action_eligibility(self.rollup, self.table("prior_pool"), self.config), "eligibility")
+        return self.keep(actions.action_eligibility(self.rollup, self.table("prior_pool"), self.config), "eligibility")
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -185,7 +194,7 @@ class PlanRun:
 
     @cached_property
     def account_actions(self) -> DataFrame:
-        return self._keep(actions.account_action(self.samples), "account_actions")
+        return self.keep(actions.account_action(self.samples), "account_actions")
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -198,8 +207,8 @@ class PlanRun:
 
     @cached_property
     def recommendations(self) -> DataFrame:
-        classified = self._keep(actions.classify_opportunity(self.lines, self.config), "classified_lines")
-        ranked = self._keep(actions.opportunity_ranks(classified), "ranked_lines")
+        classified = self.keep(actions.classify_opportunity(self.lines, self.config), "classified_lines")
+        ranked = self.keep(actions.opportunity_ranks(classified), "ranked_lines")
         counts = actions.territory_account_counts(ranked)
         return ranked.join(counts, "territory", "left").select(*actions.MONTHLY_RECOMMENDATION_COLUMNS)
 
@@ -210,18 +219,20 @@ class PlanRun:
     @cached_property
     def stored_report(self) -> DataFrame:
         """The report, computed once for the audits that read it many times."""
-        return self._keep(self.report, "report")
+        return self.keep(self.report, "report")
 
     def stages(self) -> dict[str, DataFrame]:
         """The derived stage tables of a run, in build order."""
+        year = self.keep(self.forecast_rows(), "forecast")
+        final = forecast.final_opportunity(year, self.table("action_summary"))
         return {
             "account_segments": self.segments,
             "growth_ladder": self.ladder,
             "account_seasonality": self.account_seasonality,
             "peer_seasonality": self.peer_seasonality,
             "account_opportunity": self.opportunity.select(*opportunity.OPPORTUNITY_COLUMNS),
-            "forecast_opportunity": self.forecast_rows().select(*forecast.FORECAST_COLUMNS),
-            "final_opportunity": self.final_rows().select(*forecast.FINAL_COLUMNS),
+            "forecast_opportunity": year.select(*forecast.FORECAST_COLUMNS),
+            "final_opportunity": final.select(*forecast.FINAL_COLUMNS),
             "monthly_recommendations": self.recommendations,
             "recommendation_report": self.report,
         }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Callable
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def export_report(report: DataFrame, path: str) -> str:
     return path
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,7 +84,7 @@ def snapshot_run(report: DataFrame | None, dest: str, overwrite: bool = False,
     if report is None:
         raise ValueError("no report to snapshot")
     spark = report.sparkSession
-    if _path_exists(spark, dest) and not overwrite:
+    if path_exists(spark, dest) and not overwrite:
         raise FileExistsError(f"snapshot destination exists: {dest}")
     mode = "overwrite" if overwrite else "errorifexists"
     report.write.mode(mode).parquet(f"{dest}/report")
@@ -98,3 +99,23 @@ def snapshot_run(report: DataFrame | None, dest: str, overwrite: bool = False,
 def read_snapshot(spark: SparkSession, dest: str) -> tuple[DataFrame, DataFrame]:
     """The frozen report and its manifest."""
     return spark.read.parquet(f"{dest}/report"), spark.read.schema(MANIFEST_SCHEMA).json(f"{dest}/manifest")
+
+
+def archive_run(spark: SparkSession, stages: Callable[[], dict[str, DataFrame]], dest: str, run_date: date,
+                overwrite: bool = False) -> DataFrame:
+    """Freeze the stage tables of a run under ``dest`` and return the manifest: ``stage, rows, run_date``.
+
+    An occupied destination is refused before anything is computed, unless
+    ``overwrite``: then each table replaces the one of the earlier run.  The
+    manifest is written last, so an archive without one is incomplete.
+    """
+    if path_exists(spark, dest) and not overwrite:
+        raise FileExistsError(f"destination holds a run: {dest}")
+    mode = "overwrite" if overwrite else "errorifexists"
+    rows = []
+    for name, stage in stages().items():
+        stage.write.mode(mode).parquet(f"{dest}/{name}")
+        rows.append((name, spark.read.parquet(f"{dest}/{name}").count(), run_date))
+    manifest = spark.createDataFrame(rows, "stage string, rows bigint, run_date date")
+    manifest.coalesce(1).write.mode(mode).parquet(f"{dest}/manifest")
+    return spark.read.parquet(f"{dest}/manifest")

@@ -1,17 +1,22 @@
 """Declared schemas and readers for the raw planning extracts.
 
 Each extract is read with a declared schema, never an inferred one.  Parquet
-and header CSV are both accepted; CSV rows that do not parse are skipped, and a
+and header CSV are both accepted; CSV rows that do not fit are left out, and a
 missing input is an error rather than an empty table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldplan.functions.numeric import EXACT
+from fieldplan.session import fresh_path
 
 SALES_SPINE = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -118,24 +123,45 @@ INPUT_TABLES = tuple(SCHEMAS)
 MEASURES = ("sales", "volume", "account_sales", "account_volume")
 
 
+#: What the CSV parser puts for a cell without any characters; no text equals it, so a quoted empty text stays one.
+NO_CELL = "\0"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A header CSV extract with its declared types.
+
+    Cells are read as text and then converted, so the same rows are left out
+    whatever columns a query reads: those with a value that does not fit its
+    column.  Quoted cells may hold commas, quotes and line breaks.  An empty
+    cell is NULL, a quoted empty cell is an empty text.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    raw = (
+        spark.read.schema(text).option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+        .option("escape", '"').option("nullValue", NO_CELL).option("emptyValue", "").csv(path)
+    )
+    typed = [f for f in schema if f.dataType != T.StringType()]
+    fits = [F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull() for f in typed]
+    return raw.filter(reduce(and_, fits, F.lit(True))).select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+
+
 def read_source(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
     """Read one extract with its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; by default it follows the file suffix.
-    CSV must have a header row; a byte-order mark and quoted fields are
-    accepted and rows that do not fit the schema are dropped.
     """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
-    if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "DROPMALFORMED")
-            .option("escape", '"')
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
-    return spark.read.schema(schema).parquet(path)
+    return read_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).parquet(path)
+
+
+def import_csv(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named extracts ``folder/NAME.csv``, parsed once and stored as Parquet for the steps of a run."""
+    imported = {}
+    for name in names:
+        path = fresh_path(spark, name)
+        read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]).write.parquet(path)
+        imported[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return imported
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -147,8 +173,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def exact_measures(df: DataFrame, cols=MEASURES) -> DataFrame:
-    """Cast money and volume columns to decimal(38,6) in place."""
-    return df.withColumns({c: F.col(c).cast(EXACT) for c in cols})
+    """Cast the money and volume columns that the table has to decimal(38,6) in place."""
+    return df.withColumns({c: F.col(c).cast(EXACT) for c in cols if c in df.columns})
 
 
 def load_sales_spine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldplan.audit import cap_check, compare_shape, diff_copies
+from fieldplan.plans.jobs import RUN_DATE
 from fieldplan.plans.run import PlanRun
 from fieldplan.sources.tables import read_table
 from tests.compare import compare, rows_of_spark
@@ -13,7 +14,7 @@ from tests.compare import compare, rows_of_spark
 
 @pytest.fixture(scope="module")
 def run(spark, data_root):
-    return PlanRun(spark, f"{data_root}/odd")
+    return PlanRun(spark, f"{data_root}/odd", RUN_DATE)
 
 
 def test_segments_have_one_row_per_account(run):
@@ -63,7 +64,7 @@ def test_result_does_not_depend_on_partition_count(spark, data_root):
     def report_rows(parts: int):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         try:
-            return rows_of_spark(PlanRun(spark, f"{data_root}/sf0.001").report)
+            return rows_of_spark(PlanRun(spark, f"{data_root}/sf0.001", RUN_DATE).report)
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 

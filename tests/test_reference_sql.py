@@ -18,7 +18,7 @@ REFERENCE = reference_sql((HERE, AUDIT_SQL_DIR))
 
 @pytest.fixture(scope="module")
 def shared_run(spark, data_root):
-    return PlanRun(spark, f"{data_root}/odd")
+    return PlanRun(spark, f"{data_root}/odd", jobs.RUN_DATE)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))

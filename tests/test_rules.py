@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldplan.audit import diff_columns
-from fieldplan.config import PlanConfig
 from fieldplan.functions.rules import (
     LABEL_DOMINANT,
     LABEL_INTRODUCTION,
@@ -246,7 +245,7 @@ def test_diff_columns_rounds_numbers_and_matches_nulls(spark):
 def test_run_date_window_is_anchored_on_the_run_month(make_spine):
     months = months_back(date(2026, 11, 1), 14)
     spine = make_spine([spine_row(1, m) for m in months])
-    window = segments.trailing_window(spine, PlanConfig().run_date)
+    window = segments.trailing_window(spine, date(2026, 11, 4))
     got = sorted(r.month for r in window.collect())
     assert got == months[2:]
 
