@@ -102,6 +102,20 @@ def test_compression_bands_reject_repetition_and_noise():
     assert judged["kept"].to_pylist() == [False, True]
 
 
+def test_the_last_chunk_is_judged():
+    """Ordinary text followed by made-up repetition or noise, all of it after the first 4,096 bytes."""
+    start = prose(7, 1500).encode()[:4200].decode(errors="ignore")
+    noise = random.Random(9)
+    tails = [
+        "again twice " * 320, " ".join("".join(chr(noise.randrange(33, 127)) for _ in range(40)) for _ in range(95)),
+        prose(8, 700), "again twice " * 20,
+    ]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": [f"{start} {tail}" for tail in tails]})
+    (judged,) = quality.judge(iter([batch]), quality.QualityLimits())
+    assert judged["base_failed"].to_pylist() == [False] * 4
+    assert judged["kept"].to_pylist() == [False, False, True, True]
+
+
 def test_fingerprints_and_groups_equal_brute_force(documents, nothing, texts):
     def plain(text: str) -> int:
         words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text).encode().split()
