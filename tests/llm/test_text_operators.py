@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from fieldplan.llm import (
     components, decontamination, mixing, personal_data, quality, repeated_passages, simhash, token_counts, token_files, url_rules, web_archives,
 )
+from fieldplan.llm.tables import store
 from fieldplan.session import fresh_path
 
 COLUMNS = "doc_id long, text string, source string, row int, kept string"  # two names that the operators use themselves
@@ -64,6 +65,22 @@ def test_token_counts_equal_the_library(documents, texts):
             assert all(count(text[:end]) > 50 for end in range(row.fitting_chars + 1, min(len(text), row.fitting_chars + 12)))
 
 
+def test_prefix_tables_answer_every_budget(spark):
+    """Long texts without spaces, of digits, punctuation, several scripts and letters written as two characters."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    texts = ["日本語、12テキスト。" * 9_000, "QmFz/ZTY0+" * 10_000, "a1\tb,c's\t" * 11_000, "e\u0301t'e\u0301,<|endoftext|>'re" * 12, ""]
+    tables = store(token_counts.prefix_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path), "prefix-counts")
+    for doc_id, counts in tables.collect():
+        text = texts[doc_id]
+        assert len(counts) == len(text) + 1 and counts[-1] == count(text)
+        assert counts[:300] == [count(text[:end]) for end in range(min(len(text) + 1, 300))]
+    for budget in (0, 7, 2_048):
+        for doc_id, counts, fitting in tables.select("doc_id", "counts", token_counts.fitting_chars("counts", budget)).collect():
+            assert fitting == max(end for end, n in enumerate(counts) if n <= budget)
+
+
 def test_repeated_passages_equal_brute_force(documents, nothing, texts):
     seen: set[bytes] = set()
     found = by_id(repeated_passages.remove_repeats(documents))
