@@ -31,7 +31,6 @@ repeat a ``doc_id`` do not count as earlier than each other; rows without a
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -51,6 +50,10 @@ BLOCK_BYTES = 3 * 1024 * 1024
 #: Hash ranges for each shuffle partition; one range is sorted at a time.
 RANGES_PER_PARTITION = 4
 KEY_BYTES = 6
+CLEANED = pa.schema([
+    ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
+    ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -220,8 +223,8 @@ def find_first(table: pa.Table, length: int) -> pa.Table:
     return _answers(rows, [compressor.compress(np.concatenate([by_text[i] for i in mine]).tobytes()) for mine in asked])
 
 
-def clean(block: Block, shared: list[dict], first: list[dict]) -> list[tuple[int, int, int, int, str]]:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of a block's documents."""
+def clean(block: Block, shared: list[dict], first: list[dict]) -> list[tuple[int, int, bytes, list[dict[str, int]]]]:
+    """``doc_id, n_bytes, kept, removed`` of a block's documents."""
     _, texts = block.shared_segments(shared)
     change = np.zeros(len(block.raw) + 1, np.int64)
     for answer in first:
@@ -242,15 +245,18 @@ def clean(block: Block, shared: list[dict], first: list[dict]) -> list[tuple[int
     text, rows = np.frombuffer(block.raw, np.uint8), []
     for doc_id, start, stop in zip(block.ids.tolist(), block.starts.tolist(), block.ends.tolist()):
         gone = removed[start:stop]
-        n = int(np.count_nonzero(gone))
-        spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0]) if n else 0
-        kept = text[start:stop][~gone].tobytes() if n else block.raw[start:stop]
-        rows.append((doc_id, stop - start, n, spans, hashlib.sha256(kept).hexdigest()))
+        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
+        kept = text[start:stop][~gone].tobytes() if edges else block.raw[start:stop]
+        rows.append((doc_id, stop - start, kept, [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]))
     return rows
 
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Per document, what is left once passages of earlier documents are gone."""
+    """``doc_id, n_bytes, kept, removed``: what is left once passages of earlier documents are gone, and where they were.
+
+    ``kept`` is UTF-8 as bytes, since a passage may start or end inside a character.
+    ``removed`` has the spans in byte offsets of the whole text, the end exclusive.
+    """
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = partitions * RANGES_PER_PARTITION
@@ -287,8 +293,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             rows = clean(Block(row, min_length, ranges), row["shared"] or [], row["first"] or [])
-            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows), CLEANED)], schema=CLEANED)
 
     answered = "block long, range long, answer binary"
     by_block = lambda answers, name: answers.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias(name))
@@ -304,7 +309,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
         "first",
     )
     return blocks.join(known, "block", "left").join(first, "block", "left").mapInArrow(
-        answer, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        answer, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
     )
 
 
@@ -318,6 +323,14 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return stored
 
 
+def removal_figures(cleaned: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of cleaned documents."""
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier documents, and a digest of what stays."""
-    return remove_repeats(read_table(spark, data_dir, "documents"))
+    return removal_figures(remove_repeats(read_table(spark, data_dir, "documents")))

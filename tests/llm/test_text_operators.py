@@ -83,7 +83,8 @@ def test_prefix_tables_answer_every_budget(spark):
 
 def test_repeated_passages_equal_brute_force(documents, nothing, texts):
     seen: set[bytes] = set()
-    found = by_id(repeated_passages.remove_repeats(documents))
+    cleaned = store(repeated_passages.remove_repeats(documents), "cleaned")
+    left, found = by_id(cleaned), by_id(repeated_passages.removal_figures(cleaned))
     for doc_id, text in enumerate(texts):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
@@ -95,6 +96,8 @@ def test_repeated_passages_equal_brute_force(documents, nothing, texts):
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         spans = sum(1 for part in bytes(gone).split(b"\0") if part)
         assert found[doc_id][1:] == (len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        assert left[doc_id].kept == kept
+        assert [i for start, end in left[doc_id].removed for i in range(start, end)] == [i for i, g in enumerate(gone) if g]
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
