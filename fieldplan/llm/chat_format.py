@@ -54,13 +54,14 @@ class Template:
 
     @property
     def pattern(self) -> str:
-        return "|".join(rf"(?<={re.escape(c[0])})\\*(?={re.escape(c[1:])})" for c in self.controls)
+        rests = {first: "|".join(re.escape(c[1:]) for c in self.controls if c[0] == first) for first in {c[0] for c in self.controls}}
+        return "|".join(rf"{re.escape(first)}\\*(?={rest})" for first, rest in rests.items())
 
     def escape(self, text: str) -> str:
         return re.sub(self.pattern, lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return re.sub(self.pattern, lambda m: m[0][1:], text)
+        return re.sub(self.pattern, lambda m: m[0][:1] + m[0][2:], text)
 
 
 Turn = tuple[str, str]
