@@ -13,9 +13,10 @@ document for every query would read every text word by word.  Instead:
    never misses a document with the word, and seldom has one without it.
    Summing the words' greatest possible contributions over these bitmaps gives
    each document an upper bound of its score.
-3. The documents with the highest bounds are scored exactly.  Their lowest score
-   is what any other document must reach, so all whose bound is below it are
-   excluded for certain.  All others are scored exactly, from their whole texts.
+3. Some documents with the highest bounds are scored exactly.  The lowest score
+   among the best of them is what any other document must reach, so all whose
+   bound is below it are excluded for certain.  All others are scored exactly,
+   from their whole texts.
 
 Queries are taken in blocks of at most ``QUERY_TERMS`` words, which is what each
 task holds of them; their number is not limited.
@@ -43,10 +44,12 @@ from pyspark.sql import functions as F
 from fieldplan.llm.tables import read_table, store
 
 BEST = 50
+#: So many times the wanted documents are scored first, to learn what the others must reach.
+AHEAD = 8
 #: Words of queries that are searched for at once.
 QUERY_TERMS = 20_000
-#: Signature bits for each filed word, and how many of them a word sets.
-BITS_PER_KEY, PROBES = 8, 4
+#: Signature bits for each filed word, how many of them a word sets, and the size of the smallest signature.
+BITS_PER_KEY, PROBES, LEAST_BITS = 16, 4, 4_096
 #: Words are filed again if they occur 2, 4 and 8 times.
 LEVELS = 4
 #: Documents in a block at most; fewer where signatures are long.
@@ -131,7 +134,7 @@ def signatures(documents: DataFrame) -> DataFrame:
                     continue
                 hashes, counts = word_keys(list(times)), np.fromiter(times.values(), np.int64, len(times))
                 keys = np.concatenate([at_level(hashes[counts >= 1 << level], level) for level in range(LEVELS)])
-                bits = BITS_PER_KEY << (len(keys) - 1).bit_length()
+                bits = max(BITS_PER_KEY << (len(keys) - 1).bit_length(), LEAST_BITS)
                 waiting[bits].append((doc_id, int(counts.sum()), int(counts.max()), keys))
                 if len(waiting[bits]) >= min(BLOCK_DOCS, max(BLOCK_BITS // bits, 8)):
                     yield block(bits, waiting.pop(bits))
@@ -216,9 +219,12 @@ def ranked(scored: DataFrame, by: str, best: int) -> DataFrame:
 
 
 def exact_scores(documents: DataFrame, candidates: DataFrame, queries: Queries) -> DataFrame:
-    """``item, doc_id, score`` for the candidates (``item, doc_id``), from their whole texts."""
+    """``item, doc_id, score`` for the candidates (``item, doc_id``), from their whole texts.
+
+    Candidates grow with the documents, so they are merged with the texts whatever their number.
+    """
     wanted = store(candidates.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("item").alias("items")), "search-candidates")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,7 +281,7 @@ def search(documents: DataFrame, items: DataFrame, best: int = BEST, query_terms
         terms = {t for ts in queries.terms for t in ts}
         holding = document_frequencies(documents, terms)
         queries.weights = {t: term_weight(size[0], holding.get(t, 0)) for t in terms}
-        first = exact_scores(documents, highest_bounds(blocks, queries, best), queries)
+        first = ranked(exact_scores(documents, highest_bounds(blocks, queries, AHEAD * best), queries), "score", best)
         least = np.ones(len(queries.ids), np.int64)
         for item, low, n in first.groupBy("item").agg(F.min("score"), F.count("*")).collect():
             least[item] = low if n >= best else 1
