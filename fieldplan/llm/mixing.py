@@ -5,9 +5,11 @@
    exceeds ``most`` times the source's own words; what a capped source cannot
    take is shared among the others by weight, until none is above its cap.
 3. ``target / words`` is the source's repetition rate.  A document is emitted
-   ``floor(rate)`` times, plus once more if a hash of its id, read as a number
-   in [0, 1), is below the rate's fraction.  The draw needs no state, so reruns
-   and retried tasks agree.
+   ``floor(rate)`` times, plus once more if a seeded hash of its id, read as a
+   number in [0, 1), is below the rate's fraction.  The draw needs no state, so
+   reruns and retried tasks agree.
+4. In a small source one draw can miss the target widely.  Each source therefore
+   takes, of a fixed set of seeds, the one whose draw comes nearest to its target.
 
 Defined results: null or empty texts have size 0; a null source is a source of
 its own, last in order; sources without words have target and rate 0; rows that
@@ -26,7 +28,7 @@ from fieldplan.llm.tables import WORD, read_table, store, unit_hash
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3.0
-SEED = 20_231
+SEEDS = range(20_231, 20_231 + 64)
 
 
 def word_count(text: Column) -> Column:
@@ -65,33 +67,48 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
     )
 
 
-def copies(rate: Column, doc_id: Column, seed: int = SEED) -> Column:
+def copies(rate: Column, doc_id: Column, seed: Column) -> Column:
     """How often a document is emitted: the whole part of the rate plus one hash-seeded draw."""
     extra = unit_hash(doc_id, seed=seed) < rate - F.floor(rate)
     return (F.floor(rate) + extra.cast("long")).cast("long")
 
 
-def draw(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+def seeded_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """:func:`source_targets` with the ``seed`` of each source.  ``sizes`` has ``doc_id, source, size``."""
+    targets = store(source_targets(sizes, weights, most), "mix-targets")
+    rates = targets.select(F.col("source").alias("_source"), "rate")
+    taken = sizes.join(rates, F.col("source").eqNullSafe(F.col("_source"))).groupBy("source").agg(
+        *(F.sum(F.col("size") * copies(F.col("rate"), F.col("doc_id"), F.lit(seed))).alias(f"_{seed}") for seed in seeds)
+    ).withColumnRenamed("source", "_source")
+    misses = F.array(*(F.struct(F.abs(F.col(f"_{seed}") - F.col("target")), F.lit(seed).alias("seed")) for seed in seeds))
+    chosen = targets.join(taken, F.col("source").eqNullSafe(F.col("_source")))
+    return store(chosen.select(*targets.columns, F.array_min(misses)["seed"].alias("seed")), "mix-seeds")
+
+
+def document_sizes(documents: DataFrame) -> DataFrame:
+    return store(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+
+
+def draw(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """Per document: ``doc_id, source, size, source_size, target, copies, taken``."""
-    sizes = store(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "_source")
+    sizes = document_sizes(documents)
+    targets = seeded_targets(sizes, weights, most, seeds).withColumnRenamed("source", "_source")
     drawn = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "copies", copies(F.col("rate"), F.col("doc_id"), seed)
+        "copies", copies(F.col("rate"), F.col("doc_id"), F.col("seed"))
     )
     return drawn.select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
-def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seed: int = SEED) -> DataFrame:
+def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_REPEATS, seeds: Sequence[int] = SEEDS) -> DataFrame:
     """The mixed collection itself: every document's row as often as it is drawn, with all its columns."""
-    sizes = documents.select("source", word_count(F.col("text")).alias("size"))
     # Stored, so that the planner knows how small the table is and leaves the documents where they are.
-    targets = store(source_targets(sizes, weights, most), "mix-targets").select(F.struct("source", "rate").alias("_of"))
-    repeated = documents.join(targets, F.col("source").eqNullSafe(F.col("_of.source"))).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), copies(F.col("_of.rate"), F.col("doc_id"), seed).cast("int")))
-    )
-    return repeated.select(*(documents[c] for c in documents.columns))
+    targets = seeded_targets(document_sizes(documents), weights, most, seeds).select(F.struct("source", "rate", "seed").alias("of"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    drawn = copies(F.col("of.rate"), F.col("row.doc_id"), F.col("of.seed")).cast("int")
+    repeated = rows.join(targets, F.col("row.source").eqNullSafe(F.col("of.source")))
+    return repeated.select("row", F.explode(F.array_repeat(F.lit(1), drawn))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

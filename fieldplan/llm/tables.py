@@ -26,6 +26,6 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def unit_hash(*keys: Column | str, seed: int) -> Column:
+def unit_hash(*keys: Column | str, seed: Column) -> Column:
     """A number in [0, 1) that depends on the keys and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64(*keys, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(F.xxhash64(*keys, seed), 11) / F.lit(float(1 << 53))

@@ -12,6 +12,7 @@ import zlib
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldplan.llm import (
@@ -258,3 +259,12 @@ def test_votes_reveal_reliable_labelers():
     likely, reliability = personal_data.weigh_votes(counts)
     assert likely[(True, True, True, False)] > 0.95 > 0.05 > likely[(False, False, False, True)]
     assert reliability[1].hits > 0.9 and abs(reliability[3].hits - 0.5) < 0.1
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_mix_meets_its_targets(spark, data_root, size):
+    """Sources of some fifty documents each still take about the words they should."""
+    drawn = mixing.draw(spark.read.parquet(f"{data_root}/{size}/documents.parquet"))
+    sources = drawn.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max("size").alias("largest")).collect()
+    missed = {r.source: r.taken / r.target for r in sources if r.target and abs(r.taken - r.target) > max(0.05 * r.target, r.largest)}
+    assert not missed and sum(r.taken for r in sources) == pytest.approx(sum(r.target for r in sources), rel=0.02)
