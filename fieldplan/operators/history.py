@@ -64,8 +64,8 @@ def opportunity_outcome(opportunity: DataFrame, series_months: DataFrame, since:
     )
 
 
-def action_payoff(spine: DataFrame, activity: DataFrame, as_of: date, months: int = 3) -> DataFrame:
-    """Average monthly sales before and after account months with and without each field action.
+def action_cases(spine: DataFrame, activity: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+    """Account months with sales ``before`` and ``after`` them, and one column per action that tells whether it was done.
 
     An account month counts if the account has a row ``months`` or more earlier
     and the data go on for as many months after it.
@@ -77,17 +77,23 @@ def action_payoff(spine: DataFrame, activity: DataFrame, as_of: date, months: in
     account = Window.partitionBy("account_id").orderBy("_n")
     over = lambda start, end: F.coalesce(F.sum("sales").over(account.rangeBetween(start, end)), F.lit(0))
     cases = numbered.withColumns({
-        "_before": over(-months, -1),
-        "_after": over(1, months),
+        "before": over(-months, -1),
+        "after": over(1, months),
         "_first": F.min("_n").over(Window.partitionBy("account_id")),
     }).filter((F.col("_first") <= F.col("_n") - months) & (F.col("month") <= F.lit(add_months(as_of, -months))))
     done = activity.groupBy("account_id", "month").agg(*(F.sum(c).alias(c) for c in ACTIONS.values()))
-    each = F.explode(F.array(*(
-        F.struct(F.lit(name).alias("action"), F.coalesce(F.col(c) > 0, F.lit(False)).alias("done")) for name, c in ACTIONS.items()
-    )))
+    return cases.join(done, ["account_id", "month"], "left").select(
+        "account_id", "month", "tier", "before", "after",
+        *(F.coalesce(F.col(c) > 0, F.lit(False)).alias(name) for name, c in ACTIONS.items()),
+    )
+
+
+def action_payoff(spine: DataFrame, activity: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+    """Average monthly sales before and after account months with and without each field action."""
+    each = F.explode(F.array(*(F.struct(F.lit(name).alias("action"), F.col(name).alias("done")) for name in ACTIONS)))
     mean = lambda c: F.sum(c).cast("double") / (months * F.count("*"))
     return (
-        cases.join(done, ["account_id", "month"], "left").select("tier", "_before", "_after", each.alias("_a"))
+        action_cases(spine, activity, as_of, months).select("tier", "before", "after", each.alias("_a"))
         .groupBy("_a.action", "tier", "_a.done")
-        .agg(F.count("*").alias("account_months"), mean("_before").alias("sales_before"), mean("_after").alias("sales_after"))
+        .agg(F.count("*").alias("account_months"), mean("before").alias("sales_before"), mean("after").alias("sales_after"))
     )

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from fieldplan import audit
 from fieldplan.functions.numeric import add_months
-from fieldplan.operators import actions, forecast, history, lapse, ledger, opportunity, quality, report, segments
+from fieldplan.operators import (
+    actions, alerts, bridge, demand, forecast, history, identities, lapse, ledger, lookalikes, next_lines, opportunity, quality, report,
+    segments, survival, uplift, visits,
+)
 from fieldplan.operators.approx import approx_cutoffs
 from fieldplan.plans.run import PlanRun
 from fieldplan.session import fresh_path
@@ -354,6 +357,73 @@ def series_month_ledger(spark: SparkSession, data_dir: str, run: PlanRun | None
     return ledger.read_ledger(spark, path)
 
 
+# Planning ahead ------------------------------------------------------------------
+
+def visit_schedule(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """The month's field visits, week by week, where they are worth most."""
+    run = _run(spark, data_dir, run)
+    return visits.visit_schedule(run.rollup, run.run_date, run.config.eligibility_factor)
+
+
+def lapse_survival(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """How long won and recovered lines last, per peer group."""
+    run = _run(spark, data_dir, run)
+    return survival.lapse_survival(run.labels, run.ladder)
+
+
+def lookalike_accounts(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Each account's ten most similar accounts by what they buy."""
+    return lookalikes.lookalike_accounts(_run(spark, data_dir, run).averages)
+
+
+def next_line_rules(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Lines to suggest to accounts that have never bought them."""
+    return next_lines.next_line_rules(_run(spark, data_dir, run).series_months)
+
+
+def account_identities(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Accounts that are probably one clinic."""
+    return identities.account_identities(_run(spark, data_dir, run).table("account_directory"))
+
+
+def sales_change_bridge(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """What changed each territory's yearly sales."""
+    run = _run(spark, data_dir, run)
+    return bridge.sales_change_bridge(run.series_months, run.table("action_summary"), run.as_of)
+
+
+def demand_breaks(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """When each account's buying moved to a lasting new level."""
+    run = _run(spark, data_dir, run)
+    return demand.demand_breaks(run.series_months, run.as_of)
+
+
+def intermittent_forecast(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Expected sales of every account line over the next three months."""
+    run = _run(spark, data_dir, run)
+    return demand.intermittent_forecast(run.series_months, run.as_of)
+
+
+def forecast_reconciliation(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """Forecasts of lines, accounts and territories that add up."""
+    run = _run(spark, data_dir, run)
+    return demand.forecast_reconciliation(run.series_months, run.table("action_summary"), run.as_of)
+
+
+def action_uplift(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+    """What each field action itself adds to sales."""
+    run = _run(spark, data_dir, run)
+    return uplift.action_uplift(run.spine, run.activity, run.as_of)
+
+
+def sales_alerts_stream(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Watch the spine's files as a stream and return the alerts that stand; a watch at ``path`` goes on where it ended."""
+    path = path or fresh_path(spark, "sales_watch")
+    # A pattern, because it may name a file; a stream's plain path must be a folder.
+    alerts.watch_sales(spark, f"{data_dir}/sales_spine.{{parquet}}", path)
+    return alerts.standing_alerts(spark, path)
+
+
 # Report, sinks and audits -------------------------------------------------------
 
 def recommendation_report(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
