@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fieldplan.functions import components
 from fieldplan.llm import (
-    components, decontamination, mixing, personal_data, quality, repeated_passages, simhash, token_counts, token_files, url_rules, web_archives,
+    decontamination, mixing, personal_data, quality, repeated_passages, simhash, token_counts, token_files, url_rules, web_archives,
 )
 from fieldplan.llm.tables import store
 from fieldplan.session import fresh_path
