@@ -33,23 +33,23 @@ def _with_horizons(df: DataFrame, T: date, horizons) -> DataFrame:
     )
 
 
-def series_tiers(spine: DataFrame) -> DataFrame:
+def series_tiers(totals: DataFrame) -> DataFrame:
     """Every distinct (series, tier) ever seen, NULLs kept as values."""
-    return spine.select(*SERIES, "tier").distinct()
+    return totals.select(*SERIES, "tier").distinct()
 
 
-def forecast_scaffold(spine: DataFrame, ladder: DataFrame, T: date, horizon: int = 12) -> DataFrame:
+def forecast_scaffold(totals: DataFrame, ladder: DataFrame, T: date, horizon: int = 12) -> DataFrame:
     """Every series and tier ever seen, times the forecast months, with segments attached."""
     segs = ladder.select("account_id", "tier_group", "sales_size", "volume_size")
-    base = series_tiers(spine).join(segs, "account_id", "left")
+    base = series_tiers(totals).join(segs, "account_id", "left")
     return _with_horizons(base, T, range(1, horizon + 1)).select(
         *SERIES, "tier", "forecast_month", "cal_month", "tier_group", "sales_size", "volume_size"
     )
 
 
-def latest_status(labels: DataFrame) -> DataFrame:
+def latest_status(totals: DataFrame) -> DataFrame:
     """Line and account labels from each series' latest month (greatest of each if rows disagree)."""
-    return labels.groupBy(*SERIES).agg(
+    return totals.groupBy(*SERIES).agg(
         F.max(F.struct("month", "status")).alias("s"),
         F.max(F.struct("month", "account_status")).alias("a"),
     ).select(*SERIES, F.col("s.month").alias("latest_month"), F.col("s.status").alias("status"),
@@ -93,11 +93,11 @@ def account_curves(acct_seasonality: DataFrame) -> DataFrame:
     )
 
 
-def series_features(sm: DataFrame, labels: DataFrame, opportunity: DataFrame, acct_seasonality: DataFrame,
+def series_features(sm: DataFrame, totals: DataFrame, opportunity: DataFrame, acct_seasonality: DataFrame,
                     T: date, horizon: int = 12) -> DataFrame:
     """One row per series with everything the forecast reads at series grain."""
     opp = opportunity.select(*SERIES, "opportunity", "opportunity_volume", "avg_sales", "avg_volume")
-    feats = join_on(latest_status(labels), last_year_by_horizon(sm, T, horizon), SERIES, "left")
+    feats = join_on(latest_status(totals), last_year_by_horizon(sm, T, horizon), SERIES, "left")
     feats = join_on(feats, opp, SERIES, "left")
     return join_on(feats, account_curves(acct_seasonality), SERIES, "left")
 
@@ -121,7 +121,7 @@ def phase_opportunity(status, expected_12m, opp_12m, ly, peer, own, peer_weight:
     return F.greatest(raw, F.lit(0.0))
 
 
-def forecast_rows(spine: DataFrame, ladder: DataFrame, features: DataFrame, peer_curve: DataFrame, T: date,
+def forecast_rows(totals: DataFrame, ladder: DataFrame, features: DataFrame, peer_curve: DataFrame, T: date,
                   horizons=range(1, 13), config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly opportunity per scaffold row, spread by peer and own seasonality, floored at 0.
 
@@ -129,7 +129,7 @@ def forecast_rows(spine: DataFrame, ladder: DataFrame, features: DataFrame, peer
     actuals; never-bought lines follow the peer curve; others blend both curves.
     """
     segs = ladder.select("account_id", "tier_group", "sales_size", "volume_size")
-    tiers = series_tiers(spine)
+    tiers = series_tiers(totals)
     n_tiers = tiers.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_tiers"))
     base = join_on(tiers.join(segs, "account_id", "left"), join_on(features, n_tiers, SERIES, "left"), SERIES, "left")
     rows = _with_horizons(base, T, horizons)
@@ -178,13 +178,13 @@ FORECAST_COLUMNS = [
 ]
 
 
-def last_year_totals(spine: DataFrame, sm: DataFrame, T: date, horizon: int = 12) -> DataFrame:
+def last_year_totals(totals: DataFrame, sm: DataFrame, T: date, horizon: int = 12) -> DataFrame:
     """Per series, last year's actuals over the horizon, counted once per scaffold row.
 
     A series seen with two tiers has two scaffold rows per month, so its year
     counts twice.  Computed as the exact year sum times the tier count.
     """
-    n_tiers = series_tiers(spine).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_tiers"))
+    n_tiers = series_tiers(totals).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("n_tiers"))
     ly = last_year_by_horizon(sm, T, horizon)
     return join_on(n_tiers, ly, SERIES, "left").select(
         *SERIES,

@@ -25,9 +25,9 @@ RECENT, LONGEST = 6, 12
 WEIGHT = 20.0
 
 
-def examples(series_months: DataFrame, labels: DataFrame, until: date) -> DataFrame:
+def examples(series_months: DataFrame, totals: DataFrame, until: date) -> DataFrame:
     """Active lines by month up to ``until``, with ``idle``, ``bought`` and whether they lapsed, NULL if not known by then."""
-    status = labels.groupBy(*SERIES, "month").agg(F.max(F.lower("status")).alias("status"))
+    status = totals.groupBy(*SERIES, "month").agg(F.max(F.lower("status")).alias("status"))
     months = join_on(series_months.select(*SERIES, "month", "sales"), status, [*SERIES, "month"]).filter(F.col("month") <= F.lit(until))
     numbered = months.withColumn("_n", F.year("month") * 12 + F.month("month"))
     line = Window.partitionBy(*SERIES).orderBy("_n")
@@ -41,9 +41,9 @@ def examples(series_months: DataFrame, labels: DataFrame, until: date) -> DataFr
     }).filter(F.col("status").isin(*(s.lower() for s in BUYING))).select(*SERIES, "month", "idle", "bought", "lapsed")
 
 
-def lapse_risk(series_months: DataFrame, labels: DataFrame, month: date) -> DataFrame:
+def lapse_risk(series_months: DataFrame, totals: DataFrame, month: date) -> DataFrame:
     """``account_id, category, species, risk`` for the lines active in ``month``, learned from rows up to it."""
-    seen = examples(series_months, labels, month)
+    seen = examples(series_months, totals, month)
     known = seen.filter("lapsed IS NOT NULL").groupBy("idle", "bought").agg(F.count("*").alias("n"), F.sum("lapsed").alias("k"))
     # The table of combinations has at most (LONGEST + 1) * (RECENT + 1) rows.
     everything, same_idle = Window.partitionBy(), Window.partitionBy("idle")

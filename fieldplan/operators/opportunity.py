@@ -1,11 +1,10 @@
 """Opportunity sizing: how much more each account line could sell per month.
 
-Everything starts from two hash-aggregated passes over the spine:
-``series_months`` (one row per series and month with exact decimal sums and
-row counts) and ``series_month_labels`` (row counts per series, month and
-label).  Invoice-level accounts, repeats and correction rows are merged there
-by map-side partial aggregation, so no later join or window sees more than a
-few rows per series and month.  Month ranges are literal dates
+Everything starts from one hash-aggregated pass over the spine.  ``sales_totals``
+has exact decimal sums and row counts per series, month, tier and label, and all
+later steps read it instead of the spine.  Invoice-level accounts, repeats and
+correction rows are merged there by map-side partial aggregation, so no later join
+or window sees more than a few rows per series and month.  Month ranges are literal dates
 relative to the latest data month ``T`` so they prune the scan.
 """
 
@@ -31,32 +30,36 @@ def as_of_value(spine: DataFrame) -> date:
     return as_of_month(spine).first()["as_of"]
 
 
-def series_months(spine: DataFrame) -> DataFrame:
-    """One row per series and month with exact sums and counts.
+def sales_totals(spine: DataFrame) -> DataFrame:
+    """Exact sums and counts per series, month, tier, line status and account status.
 
-    Only fixed-width aggregates are used, so Spark combines them in a hash
-    aggregate map-side; the month's labels live in ``series_month_labels``.
+    The labels are grouping keys and the aggregates have a fixed width, which
+    keeps the pass a hash aggregate; the result has a handful of rows per series
+    and month.
     """
-    buying = F.col("status").isin(*BUYING)
-    return spine.groupBy(*SERIES, "month").agg(
+    return spine.groupBy(*SERIES, "month", "tier", "status", "account_status").agg(
         exact_sum("sales").alias("sales"),
         exact_sum("volume").alias("volume"),
         F.count("sales").alias("n_sales"),
         F.count("volume").alias("n_volume"),
-        F.count(F.lit(1)).alias("rows"),
-        exact_sum(F.when(buying, F.col("sales"))).alias("buying_sales"),
-        exact_sum(F.when(buying, F.col("volume"))).alias("buying_volume"),
-        F.count(F.when(buying, F.lit(1))).alias("buying_rows"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("streak").alias("streak"),
     )
 
 
-def series_month_labels(spine: DataFrame) -> DataFrame:
-    """Row counts per series, month, line status and account status.
-
-    The labels are grouping keys here, which keeps the pass a hash aggregate;
-    the result has a handful of rows per series and month.
-    """
-    return spine.groupBy(*SERIES, "month", "status", "account_status").agg(F.count(F.lit(1)).alias("n"))
+def series_months(totals: DataFrame) -> DataFrame:
+    """One row per series and month with exact sums and counts."""
+    buying = F.col("status").isin(*BUYING)
+    return totals.groupBy(*SERIES, "month").agg(
+        exact_sum("sales").alias("sales"),
+        exact_sum("volume").alias("volume"),
+        F.sum("n_sales").alias("n_sales"),
+        F.sum("n_volume").alias("n_volume"),
+        F.sum("n").alias("rows"),
+        exact_sum(F.when(buying, F.col("sales"))).alias("buying_sales"),
+        exact_sum(F.when(buying, F.col("volume"))).alias("buying_volume"),
+        F.coalesce(F.sum(F.when(buying, F.col("n"))), F.lit(0)).alias("buying_rows"),
+    )
 
 
 def _in_months(T: date, back_from: int, back_to: int):
@@ -121,12 +124,12 @@ def peer_benchmark(avgs: DataFrame, ladder: DataFrame, config: PlanConfig = DEFA
     return grouped.withColumn("peer_share", ratio(F.col("peer_avg"), F.sum("peer_avg").over(w)))
 
 
-def status_at(labels: DataFrame, T: date) -> DataFrame:
+def status_at(totals: DataFrame, T: date) -> DataFrame:
     """Each series' status in exactly month T (the greatest if rows disagree)."""
-    return labels.filter(F.col("month") == F.lit(T)).groupBy(*SERIES).agg(F.max("status").alias("status"))
+    return totals.filter(F.col("month") == F.lit(T)).groupBy(*SERIES).agg(F.max("status").alias("status"))
 
 
-def lapse_start(labels: DataFrame) -> DataFrame:
+def lapse_start(totals: DataFrame) -> DataFrame:
     """First month of a lasting lapse per series.
 
     Rows are ordered by month, then status.  A lapsed row qualifies when the
@@ -134,7 +137,7 @@ def lapse_start(labels: DataFrame) -> DataFrame:
     therefore qualify on their own.  Working from row counts per series,
     month and status keeps the window at a few rows per series and month.
     """
-    counted = labels.groupBy(*SERIES, "month", "status").agg(F.sum("n").alias("n"))
+    counted = totals.groupBy(*SERIES, "month", "status").agg(F.sum("n").alias("n"))
     w = Window.partitionBy(*SERIES).orderBy("month", "status")
     nxt = F.lead("status").over(w)
     flagged = counted.withColumn(
@@ -176,7 +179,7 @@ def yoy_trend(avgs: DataFrame, prior: DataFrame) -> DataFrame:
                          trend("avg_volume", "ly_volume").alias("volume_trend"))
 
 
-def opportunity_table(sm: DataFrame, labels: DataFrame, ladder: DataFrame, T: date,
+def opportunity_table(sm: DataFrame, totals: DataFrame, ladder: DataFrame, T: date,
                       config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per series: features and the unrealised monthly sales (the opportunity).
 
@@ -193,8 +196,8 @@ def opportunity_table(sm: DataFrame, labels: DataFrame, ladder: DataFrame, T: da
     segs = ladder.select("account_id", "tier_group", "sales_size")
 
     features = join_on(mix.join(segs, "account_id"), peers, ["tier_group", "sales_size", "category", "species"], "left")
-    features = join_on(features, status_at(labels, T), SERIES, "left")
-    features = join_on(features, pre_lapse_baseline(sm, lapse_start(labels), config), SERIES, "left")
+    features = join_on(features, status_at(totals, T), SERIES, "left")
+    features = join_on(features, pre_lapse_baseline(sm, lapse_start(totals), config), SERIES, "left")
     features = join_on(features, prior_year_average(sm, T, config), SERIES, "left")
     features = join_on(features, top, SERIES, "left").withColumns({
         "is_top": F.coalesce("is_top", F.lit(False)),

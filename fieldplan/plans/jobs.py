@@ -151,7 +151,7 @@ def peer_benchmark(spark: SparkSession, data_dir: str, run: PlanRun | None = Non
 
 def status_at_month(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     run = _run(spark, data_dir, run)
-    return opportunity.status_at(run.labels, run.as_of)
+    return opportunity.status_at(run.totals, run.as_of)
 
 
 def lapse_start(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def account_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None
 
 def lapsed_line_recovery(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     run = _run(spark, data_dir, run)
-    return quality.lapsed_line_recovery(opportunity.status_at(run.labels, run.as_of), run.baseline,
+    return quality.lapsed_line_recovery(opportunity.status_at(run.totals, run.as_of), run.baseline,
                                         run.table("action_summary"))
 
 
@@ -190,11 +190,11 @@ def forecast_calendar(spark: SparkSession, data_dir: str, run: PlanRun | None =
 
 def forecast_scaffold(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     run = _run(spark, data_dir, run)
-    return forecast.forecast_scaffold(run.spine, run.ladder, run.as_of, run.config.horizon)
+    return forecast.forecast_scaffold(run.totals, run.ladder, run.as_of, run.config.horizon)
 
 
 def latest_status(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
-    return forecast.latest_status(_run(spark, data_dir, run).labels)
+    return forecast.latest_status(_run(spark, data_dir, run).totals)
 
 
 def same_month_last_year(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -208,7 +208,7 @@ def forecast_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None
 
 def last_year_totals(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     run = _run(spark, data_dir, run)
-    return forecast.last_year_totals(run.spine, run.series_months, run.as_of, run.config.horizon)
+    return forecast.last_year_totals(run.totals, run.series_months, run.as_of, run.config.horizon)
 
 
 def final_opportunity(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -319,7 +319,7 @@ def segment_history(spark: SparkSession, data_dir: str, run: PlanRun | None = No
     known = now.keep(history.known_rows(now.spine, run_dates), "known_rows")
     runs = []
     for i, day in enumerate(run_dates):
-        then = PlanRun(spark, data_dir, day, now.config, tables={"sales_spine": known.filter(F.col("known_to") <= i)})
+        then = PlanRun(spark, data_dir, day, now.config, tables={"sales_totals": known.filter(F.col("known_to") <= i)})
         runs.append(then.banded.select(F.lit(day).alias("run_date"), "account_id", "tier", "sales_size", "sales_band"))
     return history.segment_moves(reduce(DataFrame.unionByName, runs))
 
@@ -336,7 +336,7 @@ def opportunity_backtest(spark: SparkSession, data_dir: str, run: PlanRun | None
 def action_payoff(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """Sales before and after account months with and without each field action."""
     run = _run(spark, data_dir, run)
-    return history.action_payoff(run.spine, run.activity, run.as_of)
+    return history.action_payoff(run.totals, run.activity, run.as_of)
 
 
 def lapse_risk(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
@@ -345,8 +345,8 @@ def lapse_risk(spark: SparkSession, data_dir: str, run: PlanRun | None = None, p
     Returned are the scores as of three months earlier, whose outcome is known by now.
     """
     run = _run(spark, data_dir, run)
-    lapse.lapse_risk(run.series_months, run.labels, run.as_of).write.parquet(path or fresh_path(spark, "lapse_risk"))
-    return lapse.lapse_risk(run.series_months, run.labels, add_months(run.as_of, -lapse.AHEAD))
+    lapse.lapse_risk(run.series_months, run.totals, run.as_of).write.parquet(path or fresh_path(spark, "lapse_risk"))
+    return lapse.lapse_risk(run.series_months, run.totals, add_months(run.as_of, -lapse.AHEAD))
 
 
 def series_month_ledger(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
@@ -368,7 +368,7 @@ def visit_schedule(spark: SparkSession, data_dir: str, run: PlanRun | None = Non
 def lapse_survival(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """How long won and recovered lines last, per peer group."""
     run = _run(spark, data_dir, run)
-    return survival.lapse_survival(run.labels, run.ladder)
+    return survival.lapse_survival(run.totals, run.ladder)
 
 
 def lookalike_accounts(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -413,7 +413,7 @@ def forecast_reconciliation(spark: SparkSession, data_dir: str, run: PlanRun | N
 def action_uplift(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
     """What each field action itself adds to sales."""
     run = _run(spark, data_dir, run)
-    return uplift.action_uplift(run.spine, run.activity, run.as_of)
+    return uplift.action_uplift(run.totals, run.activity, run.as_of)
 
 
 def sales_alerts_stream(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The monthly planning run: raw extracts to the recommendation report.
 
 ``PlanRun`` wires the operators together and builds each stage at most once
-per run.  Stages that several later steps read (the series-month table, the
+per run.  Stages that several later steps read (the reduced sales totals, the
 account run rates, the growth ladder, the opportunity table, the scored
 planning lines and the account allocation) are written as Parquet into the shared
 work folder named by ``spark.checkpoint.dir``.  That cuts the lineage, so a
@@ -10,7 +10,8 @@ rescanning the spine, and keeps the optimizer from re-planning the shared
 subtree once per consumer.  ``materialize=False`` keeps everything lazy.
 
 Inputs come from ``data_dir`` unless ``tables`` gives a table, for instance one
-imported from CSV or cut back to an earlier month.  ``as_of`` overrides the
+imported from CSV or cut back to an earlier month; ``sales_totals`` may stand for
+the spine.  ``as_of`` overrides the
 latest month in the data.
 """
 
@@ -60,15 +61,16 @@ class PlanRun:
 
     @cached_property
     def as_of(self) -> date:
-        return self.given_month or opportunity.as_of_value(self.spine)
+        return self.given_month or opportunity.as_of_value(self.totals)
 
     @cached_property
-    def series_months(self) -> DataFrame:
-        return self.keep(opportunity.series_months(self.spine), "series_months")
+    def totals(self) -> DataFrame:
+        """The spine reduced once to what the stages need; only loading and quality jobs read the spine itself."""
+        return self.tables["sales_totals"] if "sales_totals" in self.tables else self.keep(opportunity.sales_totals(self.spine), "sales_totals")
 
     @cached_property
-    def labels(self) -> DataFrame:
-        return self.keep(opportunity.series_month_labels(self.spine), "series_month_labels")
+    def series_months(self) -> DataFrame:
+        return self.keep(opportunity.series_months(self.totals), "series_months")
 
     # Segments ----------------------------------------------------------------
     @cached_property
@@ -77,7 +79,7 @@ class PlanRun:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return segments.account_profile(self.window)
+        return segments.account_profile(segments.trailing_window(self.totals, self.run_date, self.config.trailing_months))
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -135,7 +137,7 @@ class PlanRun:
 
     @cached_property
     def lapse_starts(self) -> DataFrame:
-        return opportunity.lapse_start(self.labels)
+        return opportunity.lapse_start(self.totals)
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -148,19 +150,19 @@ class PlanRun:
     @cached_property
     def opportunity(self) -> DataFrame:
         return self.keep(
-            opportunity.opportunity_table(self.series_months, self.labels, self.ladder, self.as_of, self.config),
+            opportunity.opportunity_table(self.series_months, self.totals, self.ladder, self.as_of, self.config),
             "opportunity",
         )
 
     # Forecast ----------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
-        return forecast.series_features(self.series_months, self.labels, self.opportunity,
+        return forecast.series_features(self.series_months, self.totals, self.opportunity,
                                         self.account_seasonality, self.as_of, self.config.horizon)
 
     def forecast_rows(self, horizons=None) -> DataFrame:
         horizons = horizons or range(1, self.config.horizon + 1)
-        return forecast.forecast_rows(self.spine, self.ladder, self.features, self.peer_seasonality, self.as_of,
+        return forecast.forecast_rows(self.totals, self.ladder, self.features, self.peer_seasonality, self.as_of,
                                       horizons, self.config)
 
     def final_rows(self, horizons=None) -> DataFrame:

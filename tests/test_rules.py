@@ -26,7 +26,7 @@ T = date(2026, 10, 1)
 def test_exact_measures_cancel_and_give_null_shares(make_spine):
     rows = [spine_row(1, m, sales=s, volume="0") for m, s in zip(months_back(T, 3), ["0.1", "0.2", "-0.3"])]
     spine = make_spine(rows)
-    sm = opportunity.series_months(spine)
+    sm = opportunity.series_months(opportunity.sales_totals(spine))
     total = sm.agg(F.sum("sales")).first()[0]
     assert total == Decimal("0")
     shares = seasonality.account_seasonality(sm).collect()
@@ -105,7 +105,7 @@ def test_lapse_start_needs_a_following_lapsed_row(make_spine):
     statuses = ["Lost", "Active", "Lost", "Lost"]
     months = months_back(T, 4)
     spine = make_spine([spine_row(1, m, status=s) for m, s in zip(months, statuses)])
-    starts = opportunity.lapse_start(opportunity.series_month_labels(spine)).collect()
+    starts = opportunity.lapse_start(opportunity.sales_totals(spine)).collect()
     assert [r.lapse_start for r in starts] == [months[2]]
 
 
@@ -113,7 +113,7 @@ def test_two_lapsed_rows_in_one_month_qualify(make_spine):
     months = months_back(T, 2)
     spine = make_spine([spine_row(1, months[0], status="Lost"), spine_row(1, months[0], status="Lost"),
                         spine_row(1, months[1], status="Active")])
-    starts = opportunity.lapse_start(opportunity.series_month_labels(spine)).collect()
+    starts = opportunity.lapse_start(opportunity.sales_totals(spine)).collect()
     assert [r.lapse_start for r in starts] == [months[0]]
 
 
@@ -123,8 +123,8 @@ def test_pre_lapse_baseline_spreads_eleven_months_over_twelve(make_spine):
     rows = [spine_row(1, m, sales="120" if m < lapse_at else "0", status="Active" if m < lapse_at else "Lost")
             for m in months]
     spine = make_spine(rows)
-    sm = opportunity.series_months(spine)
-    starts = opportunity.lapse_start(opportunity.series_month_labels(spine))
+    sm = opportunity.series_months(opportunity.sales_totals(spine))
+    starts = opportunity.lapse_start(opportunity.sales_totals(spine))
     base = opportunity.pre_lapse_baseline(sm, starts).first()
     assert base.lost_sales == pytest.approx(110.0)
 
@@ -137,7 +137,7 @@ def test_opportunity_gap_and_peer_shares(spark, make_spine):
     ladder_df = spark.createDataFrame([(1, "A", "Small"), (2, "A", "Small")],
                                       "account_id bigint, tier_group string, sales_size string")
     opp = opportunity.opportunity_table(
-        opportunity.series_months(spine), opportunity.series_month_labels(spine), ladder_df, T)
+        opportunity.series_months(opportunity.sales_totals(spine)), opportunity.sales_totals(spine), ladder_df, T)
     got = {(r.account_id, r.category): r for r in opp.collect()}
     a_top, a_other = got[(1, "Renal")], got[(1, "Dental")]
     assert a_top.is_top and a_top.peer_avg == pytest.approx(90.0)
