@@ -232,7 +232,10 @@ def diff_columns(current: DataFrame, base: DataFrame, key=KEY, columns=DIFF_COLU
 
 
 def changed_rows(current: DataFrame, base: DataFrame, key=KEY, columns=DIFF_COLUMNS, n: int = 5) -> DataFrame:
-    """Before and after values for the first ``n`` keys with any changed column."""
+    """Before and after values for the first ``n`` keys with any changed column.
+
+    Where a key repeats, the values are those of one pair of its rows.
+    """
     pairs, shared, changed = _paired(current, base, key, columns)
     any_change = reduce(lambda a, b: a | b, changed.values())
     first_keys = (
@@ -250,7 +253,7 @@ def changed_rows(current: DataFrame, base: DataFrame, key=KEY, columns=DIFF_COLU
         kept.select(*key, cells.alias("cell"))
         .filter("cell.changed")
         .groupBy(*key, "cell.column_name")
-        .agg(F.min("cell.base_value").alias("base_value"), F.min("cell.current_value").alias("current_value"))
+        .agg(F.min(F.struct("cell.base_value", "cell.current_value")).alias("pair")).select(*key, "column_name", "pair.*")
     )
 
 

@@ -19,13 +19,10 @@ from fieldplan.sources.sinks import path_exists
 
 
 def loads_of(spine: DataFrame) -> list[date]:
-    """The calendar months from the first to the last arrival, in order."""
-    seconds = F.unix_seconds("loaded_at")
-    first, last = spine.agg(F.min(seconds), F.max(seconds)).first()
-    if first is None:
-        return []
-    start, end = (datetime.fromtimestamp(s, timezone.utc).date().replace(day=1) for s in (first, last))
-    return [add_months(start, i) for i in range((end.year - start.year) * 12 + end.month - start.month + 1)]
+    """The calendar months in which rows arrived, in order."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    months = spine.filter("loaded_at IS NOT NULL").select(F.trunc(day, "month").alias("load")).distinct()
+    return sorted(r.load for r in months.collect())
 
 
 def merged_loads(spark: SparkSession, ledger: str) -> set[date]:

@@ -26,7 +26,7 @@ from fieldplan.operators.approx import approx_cutoffs
 from fieldplan.plans.run import PlanRun
 from fieldplan.session import fresh_path
 from fieldplan.sources import sinks
-from fieldplan.sources.tables import INPUT_TABLES, read_table
+from fieldplan.sources.tables import INPUT_TABLES, read_table, table_path
 
 SERIES_COLS = ["account_id", "category", "species"]
 #: The day for which jobs plan unless they are given a run.
@@ -45,7 +45,8 @@ def load_sales_spine(spark: SparkSession, data_dir: str, run: PlanRun | None = N
 
 
 def table_profile(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
-    return sinks.table_profile({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
+    """Rows and columns of every input table, with the columns that its files hold rather than the declared ones."""
+    return sinks.table_profile({name: spark.read.parquet(table_path(data_dir, name)) for name in INPUT_TABLES})
 
 
 def spine_quality_report(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
@@ -461,31 +462,32 @@ def explain_action(spark: SparkSession, data_dir: str, run: PlanRun | None = Non
     return report.explain_action(rep).select("clinic_id", "disease_category", "species", "top_flag", "reason")
 
 
-def stage_outputs_write(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
-    """Write every stage table of a run (Parquet plus CSV dump) and list what was stored."""
-    folder = fresh_path(spark, "stages")
+def stage_outputs_write(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
+    """Write every stage table of a run (Parquet plus CSV dump) under ``path`` and list what was stored."""
+    folder = path or fresh_path(spark, "stages")
     run = _run(spark, data_dir, run)
     rows = []
     for name, df in run.stages().items():
-        path = sinks.write_stage(df, folder, name)
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(sinks.write_stage(df, folder, name))
         rows.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("stage"), "rows", F.lit(len(stored.columns)).alias("columns")))
     return reduce(DataFrame.unionByName, rows)
 
 
-def report_export(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
-    """Export the report as header CSV and read it back as text."""
-    path = sinks.export_report(report.sorted_report(_run(spark, data_dir, run).report), fresh_path(spark, "export"))
+def report_export(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None) -> DataFrame:
+    """Export the report as header CSV to ``path`` and read it back as text."""
+    path = sinks.export_report(report.sorted_report(_run(spark, data_dir, run).report), path or fresh_path(spark, "export"))
     return (
         spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
 
-def run_snapshot(spark: SparkSession, data_dir: str, run: PlanRun | None = None) -> DataFrame:
+def run_snapshot(spark: SparkSession, data_dir: str, run: PlanRun | None = None, path: str | None = None,
+                 overwrite: bool = False) -> DataFrame:
+    """Freeze the production export at ``path`` and return the manifest; an earlier snapshot is refused unless ``overwrite``."""
     rep = read_table(spark, data_dir, "production_report")
-    return sinks.snapshot_run(rep, fresh_path(spark, "snapshot"), overwrite=False,
+    return sinks.snapshot_run(rep, path or fresh_path(spark, "snapshot"), overwrite=overwrite,
                               note="production export frozen as a regression baseline")
 
 

@@ -43,6 +43,15 @@ def test_ledger_merges_each_load_once_and_in_order(spark, make_spine):
         ledger.merge_load(spine, path, date(2026, 1, 1))
 
 
+def test_a_month_without_a_load_leaves_no_gap(spark, make_spine):
+    """Loads of February and April: offering them a second time changes nothing."""
+    spine = make_spine([arrived(spine_row(1, date(2026, 1, 1), sales="5"), 2026, month, 3) for month in (2, 4)])
+    path = str(Path(tempfile.mkdtemp()) / "ledger")
+    for merged in (True, False):
+        assert [ledger.merge_load(spine, path, load) for load in ledger.loads_of(spine)] == [merged, merged]
+    assert int(ledger.read_ledger(spark, path).first().sales) == 10
+
+
 def test_a_segmentation_knows_only_what_was_loaded_before_it(make_spine):
     days = [date(2026, 1, 7), date(2026, 2, 7)]
     month = date(2025, 12, 1)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from fieldplan.audit import diff_columns, diff_keys
+from fieldplan.audit import changed_rows, diff_columns, diff_keys
 from fieldplan.operators.report import REPORT_COLUMNS
 from fieldplan.plans import jobs
 from fieldplan.sources import sinks
@@ -68,3 +68,25 @@ def test_table_profile_counts_every_input(spark, data_root):
     assert set(rows) == {"sales_spine", "field_activity", "action_summary", "account_directory", "prior_pool",
                          "production_report"}
     assert rows["production_report"].column_count == 29
+
+
+def test_table_profile_lists_columns_as_stored(spark, data_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="profile-")
+    spark.createDataFrame([(1, 0, "x")], "account_id long, ` in pool` int, Extra string").write.parquet(f"{folder}/prior_pool.parquet")
+    monkeypatch.setattr(jobs, "INPUT_TABLES", ("prior_pool",))
+    assert jobs.table_profile(spark, folder).first().columns == "account_id,  in pool, Extra"
+
+
+def test_jobs_write_where_they_are_told(spark, data_root):
+    folder, data_dir = Path(tempfile.mkdtemp(prefix="told-")), f"{data_root}/sf0.001"
+    jobs.run_snapshot(spark, data_dir, path=str(folder / "snapshot"))
+    with pytest.raises(FileExistsError):
+        jobs.run_snapshot(spark, data_dir, path=str(folder / "snapshot"))
+    assert jobs.run_snapshot(spark, data_dir, path=str(folder / "snapshot"), overwrite=True).count() == 1
+
+
+def test_changed_rows_show_a_pair_that_exists(spark):
+    columns = "clinic_id long, disease_category string, species string, cluster string"
+    row = lambda cluster: (1, "Renal", "Canine", cluster)
+    found = changed_rows(spark.createDataFrame([row("b"), row("a")], columns), spark.createDataFrame([row("a"), row("c")], columns)).collect()
+    assert [(r.column_name, r.base_value, r.current_value) for r in found] == [("cluster", "a", "b")]
