@@ -21,7 +21,7 @@ from fieldplan.operators import alerts, demand, identities, lookalikes, next_lin
 from fieldplan.plans import jobs
 from fieldplan.plans.run import PlanRun
 from fieldplan.session import fresh_path
-from fieldplan.sources.tables import SALES_SPINE, exact_measures, read_table
+from fieldplan.sources.tables import exact_measures, read_table
 
 
 # Visits ------------------------------------------------------------------------
@@ -215,4 +215,4 @@ def test_alerts_do_not_depend_on_how_rows_arrive(spark, data_root):
     shutil.copy(f"{source}/{again}", f"{source}/again-{again}")
     alerts.watch_sales(spark, source, path)
     assert found() == expected
-    assert spark.createDataFrame([], SALES_SPINE).isEmpty() and alerts.standing_alerts(spark, fresh_path(spark, "none")).isEmpty()
+    assert alerts.standing_alerts(spark, fresh_path(spark, "none")).isEmpty()
