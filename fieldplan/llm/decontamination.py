@@ -17,16 +17,22 @@ shingles that the document holds.
 
 With four to eight bins per shingle, one shared shingle is missed with a chance
 of at most 12 %, and a leak of ``n`` shared shingles with at most 0.12 ** n.
+That is too much for items of few shingles, so these have a search of their own:
+a document that holds enough of an item's ``n`` shingles holds at least one of
+any ``n - needed + 1`` of them.  The ones that the fewest items share are looked
+up among all shingles of all documents.  An item below five words is one shingle
+of its own length.
 
 Text is compared in lower case, as runs of letters and digits.  Defined results:
-null texts and texts below five words match nothing; repeated rows of one id
-count as one document or item; other columns are ignored by the search and kept
-by :func:`drop_leaks`.
+null texts and texts without words match nothing; repeated rows of one id count
+as one document or item in :func:`find_leaks`, while :func:`drop_leaks` judges
+each row by its own text, whatever its id; other columns are ignored by the
+search and kept by :func:`drop_leaks`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldplan.llm.tables import read_table, store
@@ -35,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Bins per shingle, as a power of two: 4 to 8.
 BIN_BITS = 2
+#: Items with fewer shingles are searched exactly.
+FEW_SHINGLES = 8
 
 
 def words_of(text: Column) -> Column:
@@ -84,38 +92,66 @@ def item_minima(items: DataFrame) -> DataFrame:
     return hashes.select("item_id", F.inline(marked))
 
 
-def shingle_texts(texts: DataFrame, key: str) -> DataFrame:
-    """One row per distinct shingle of each text: ``key, shingle``."""
-    words = texts.select(key, words_of(F.col("text")).alias("words"))
-    starts = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1)))
-    shingles = F.transform(starts, lambda i: F.concat_ws(" ", F.slice("words", i, F.lit(SHINGLE_WORDS))))
-    return words.select(key, F.explode(shingles).alias("shingle")).distinct()
+def windows(words: Column, size: int) -> Column:
+    """The text of each run of ``size`` words."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - (size - 1)))
+    return F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, F.lit(size))))
+
+
+def item_shingles(items: DataFrame) -> DataFrame:
+    """One row per distinct shingle of each item: ``item_id, shingle, n_words``, where ``n_words`` is the shingle's length."""
+    words = items.select("item_id", words_of(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    whole = F.array(F.concat_ws(" ", "words"))
+    shingles = F.when(F.size("words") < SHINGLE_WORDS, whole).otherwise(windows(F.col("words"), SHINGLE_WORDS))
+    n_words = F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("n_words")
+    return words.select("item_id", n_words, F.explode(shingles).alias("shingle")).distinct()
+
+
+def held_shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Which of the ``wanted`` shingles (``shingle, n_words``) each document holds: ``doc_id, shingle``."""
+    lengths = [r.n_words for r in wanted.select("n_words").distinct().collect()]  # five values at most
+    words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
+    runs = F.concat(*(F.coalesce(windows(F.col("words"), n), F.array().cast("array<string>")) for n in sorted(lengths)))
+    found = words.select("doc_id", F.explode(runs if lengths else F.array().cast("array<string>")).alias("shingle"))
+    return found.join(wanted.select("shingle").distinct(), "shingle", "left_semi").distinct()
+
+
+def short_item_pairs(documents: DataFrame, shingles: DataFrame, sizes: DataFrame, min_containment: float) -> DataFrame:
+    """Every document and item of few shingles that may hold enough of them: ``doc_id, item_id``."""
+    few = shingles.join(sizes.filter(F.col("n_shingles") < FEW_SHINGLES), "item_id")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    rarest_first = Window.partitionBy("item_id").orderBy("n_items", "shingle")  # few shingles per item
+    needed = F.ceil(F.col("n_shingles") * F.lit(min_containment))
+    looked_up = store(
+        few.join(common, "shingle")
+        .withColumn("place", F.row_number().over(rarest_first))
+        .filter(F.col("place") <= F.col("n_shingles") - needed + 1)
+        .select("item_id", "shingle", "n_words"),
+        "short-items",
+    )
+    return held_shingles(documents, looked_up).join(looked_up, "shingle").select("doc_id", "item_id").distinct()
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per leak: ``doc_id, item_id, n_shared, n_shingles, containment``."""
     # Stored tables have known sizes, so the planner broadcasts them only when small.
     sketch = store(item_minima(items), "item-minima")
-    pairs = store(
-        document_minima(documents)
-        .join(sketch, "hash")
-        .filter(F.col("bits") >= F.col("from_bits"))
-        .select("doc_id", "item_id")
-        .distinct(),
-        "leak-candidates",
-    )
-    wanted = documents.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-    item_shingles = store(shingle_texts(items, "item_id"), "item-shingles")
-    sizes = item_shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
+    shingles = store(item_shingles(items), "item-shingles")
+    sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles"))
+    sketched = document_minima(documents).join(sketch, "hash").filter(F.col("bits") >= F.col("from_bits"))
+    pairs = store(sketched.select("doc_id", "item_id").distinct(), "leak-candidates")
+    if not sizes.filter(F.col("n_shingles") < FEW_SHINGLES).isEmpty():
+        pairs = store(pairs.union(short_item_pairs(documents, shingles, sizes, min_containment)).distinct(), "leak-candidates")
+    candidates = documents.select("doc_id", "text").join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+    # A shingle counts only for the items that its document is a candidate for.
     shared = (
-        shingle_texts(wanted, "doc_id")
-        .join(item_shingles, "shingle")
+        pairs.join(shingles, "item_id")
+        .join(held_shingles(candidates, shingles), ["doc_id", "shingle"])
         .groupBy("doc_id", "item_id")
         .agg(F.count("*").alias("n_shared"))
     )
     return (
-        shared.join(pairs, ["doc_id", "item_id"], "left_semi")
-        .join(sizes, "item_id")
+        shared.join(sizes, "item_id")
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
         .filter(F.col("containment") >= min_containment)
         .select("doc_id", "item_id", "n_shared", "n_shingles", "containment")
@@ -124,8 +160,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, min_containment: float =
 
 def drop_leaks(documents: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = store(find_leaks(documents, items, min_containment).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks, "doc_id", "left_anti")
+    # Texts stand for themselves here: ids may be missing or repeat.
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = store(find_leaks(texts, items, min_containment).select("doc_id").distinct(), "leaks")
+    return documents.join(leaks, F.xxhash64(documents["text"]) == leaks["doc_id"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

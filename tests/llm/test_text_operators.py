@@ -115,6 +115,24 @@ def test_quality_figures_and_verdicts(documents, nothing, texts):
     assert quality.keep_good(nothing).columns == nothing.columns
 
 
+def test_fitted_bands_tell_held_out_documents(spark, data_root):
+    """Bands fitted on the labels of odd ids keep good documents of even ids and turn most bad ones away."""
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    bands = quality.fit_bands(docs, labels.filter("doc_id % 2 = 1"))
+    judged = quality.quality_figures(docs, quality.QualityLimits(compression=bands)).filter("NOT base_failed")
+    shares = judged.join(labels.filter("doc_id % 2 = 0"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
+    assert dict(map(tuple, shares))[1] > 0.97 and dict(map(tuple, shares))[0] < 0.4
+    assert quality.fit_bands(docs, labels.limit(0)) == quality.CompressionBands()
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    """Ids are missing or repeat; other columns have names that the operator uses."""
+    good = prose(40, 300)
+    rows = [(None, good, "a"), (1, "junk", "b"), (1, good, "c"), (2, None, "d")]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, ratio string"))
+    assert sorted(r.ratio for r in kept.collect()) == ["a", "c"]
+
+
 def test_compression_bands_reject_repetition_and_noise():
     limits = quality.QualityLimits()
     noise = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=4000))
@@ -172,13 +190,39 @@ def test_benchmark_items_are_found_in_long_documents(spark, nothing):
     item, other = prose(11, 30), prose(12, 30)
     long = f"{prose(13, 3000)} {item.upper()} {prose(14, 3000)}"
     half = " ".join(item.split()[:15])
-    docs = spark.createDataFrame([(1, long), (2, f"{prose(15, 80)} {half}"), (3, None), (4, ""), (5, item), (5, item)], "doc_id long, text string")
-    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "too short")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (5, 1)}
-    assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {2, 3, 4}
+    docs = spark.createDataFrame([(1, long), (2, f"{prose(15, 80)} {half}"), (3, None), (4, ""), (5, item), (5, item), (5, "clean"), (None, item), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "too short"), (5, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} >= {(1, 1), (5, 1)}
+    left = decontamination.drop_leaks(docs, items).select("doc_id", F.substring("text", 1, 5)).collect()
+    assert sorted(left, key=str) == sorted([(2, prose(15, 80)[:5]), (3, None), (4, ""), (5, "clean"), (None, None)], key=str)
     assert decontamination.drop_leaks(nothing, items).columns == nothing.columns
 
 
+def test_leaks_equal_brute_force_for_items_of_any_length(spark):
+    """Items of one to fourteen words, some sharing a phrase, planted whole or nearly whole between invented words."""
+    rng = random.Random(21)
+    common = prose(22, 6).split()
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 15)} | {n: common + [f"tail{n}"] * (n % 3) for n in range(20, 30)}
+    docs = {i: prose(30 + i, 40).split() for i in range(60)}
+    for i, words in docs.items():
+        for item in rng.sample(list(items.values()), 2):
+            words[rng.randrange(len(words)):0] = item[:len(item) - rng.randrange(2)] if len(item) > 1 else item
+
+    def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    expected = set()
+    for item_id, words in items.items():
+        size = min(len(words), 5)
+        wanted = shingles(words, size)
+        expected |= {(i, item_id, len(wanted & shingles(doc, size)), len(wanted)) for i, doc in docs.items()}
+    expected = {row for row in expected if row[2] >= 0.8 * row[3]}
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(words)) for i, words in rows.items()], f"{key} long, text string")
+    found = decontamination.find_leaks(table(docs, "doc_id"), table(items, "item_id"))
+    assert {tuple(r)[:4] for r in found.collect()} == expected
+    assert {item for _, item, _, _ in expected} >= set(range(1, 7))
+
+
 def test_url_rules(spark):
     urls = ["https://A.example.ORG/es/1", "http://example.org/en/12", "http://x.org", "http://x.org/y?z", "http://spam-farm.example.net/", None, "no url", "https://badorg/es/", "http://c.com/de/?a://b.org/"]
     judged = {r.url: r for r in url_rules.judge_urls(
