@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldplan.llm.decontamination import drop_leaks
 from fieldplan.llm.mixing import mix_documents
-from fieldplan.llm.quality import keep_good
+from fieldplan.llm.quality import fitted_limits, keep_good
 from fieldplan.llm.simhash import keep_one_of_each
 from fieldplan.llm.tables import read_table, store
 from fieldplan.llm.token_files import tokenize_documents
@@ -19,7 +19,7 @@ from fieldplan.llm.token_files import tokenize_documents
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read like ordinary prose."""
-    return keep_good(docs)
+    return keep_good(docs, fitted_limits(spark, docs, data_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
