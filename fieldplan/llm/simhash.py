@@ -18,9 +18,10 @@ pairs: what has been reached is not compared again.  A large group of
 near-copies thus costs little more than its size, and no component is lost.
 
 Defined results: texts below ``shingle_words`` words are one shingle; null and
-empty texts have fingerprint zero, linked like any other; repeated rows of one
-id that differ in text belong to both texts' groups; other columns are ignored
-by the search and kept by :func:`keep_one_of_each`.
+empty texts have fingerprint zero, linked like any other; each row belongs to
+the group of its own text, whether its id is missing, repeats or is unique; a
+group without any id has a null ``component_id``; other columns are ignored by
+the search and kept by :func:`keep_one_of_each`.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldplan.functions.components import smallest_reachable
@@ -67,12 +68,15 @@ def fingerprint(text: str, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id, row_key, print`` per row; the key tells rows of one id apart by their texts."""
+
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(text.as_py() or "", size) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(prints, pa.int64())], names=["doc_id", "row_key", "print"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, print long")
+    keyed = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    return keyed.mapInArrow(of, "doc_id long, row_key long, print long")
 
 
 class Ring:
@@ -171,21 +175,37 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return filed.repartition("key").sortWithinPartitions("key").mapInArrow(connect, "a long, b long")
 
 
+def components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``print, component``: the smallest fingerprint that links lead to, the fingerprint itself included."""
+    distinct = store(prints.select("print").distinct(), "distinct-fingerprints")
+    reached = smallest_reachable(links(distinct.withColumn("doc_id", F.col("print")), max_bits))
+    linked = distinct.join(reached, F.col("print") == F.col("node"), "left")
+    return store(linked.select("print", F.coalesce("component", "print").alias("component")), "fingerprint-components")
+
+
 def groups(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, print, component_id``: the smallest id that links lead to, the document's own included."""
     prints = store(fingerprints(documents, size), "fingerprints")
-    distinct = store(prints.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    reached = smallest_reachable(links(distinct, max_bits))
-    components = distinct.join(reached, F.col("doc_id") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "doc_id").alias("component_id")
-    )
-    return prints.join(components, "print").select("doc_id", "print", "component_id")
+    found = components(prints, max_bits)
+    least = prints.groupBy("print").agg(F.min("doc_id").alias("doc_id")).join(found, "print")
+    named = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return prints.join(found.join(named, "component"), "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_of_each(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    first = groups(documents, size, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each group, that with the smallest id, with all its columns.
+
+    Rows without an id stay only where no row of the group has one.  Of rows
+    that repeat both id and text, one stays.
+    """
+    prints = store(fingerprints(documents, size), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = prints.join(components(prints, max_bits), "print").groupBy("component").agg(F.min(order).alias("first"))
+    chosen = store(first.select("first.row_key"), "first-of-each")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    repeats = Window.partitionBy("row_key", "row.doc_id").orderBy("row_key")
+    kept = rows.join(chosen, "row_key", "left_semi").withColumn("place", F.row_number().over(repeats))
+    return kept.filter("place = 1").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
