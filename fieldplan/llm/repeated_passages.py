@@ -6,7 +6,10 @@ longest previous factor: of the suffixes next to a given one in suffix order,
 the nearest before and after it that belong to smaller documents show the
 longest match with earlier text.  Only factors of at least ``min_length`` bytes
 matter, and longer ones are covered by overlapping factors of that length, so
-suffixes need sorting by their first ``min_length`` bytes only.
+suffixes need sorting by their first ``min_length`` bytes only.  Suffixes equal
+in these are put in order of their documents, which leaves nothing to search: no
+smaller document comes after a suffix in its run, and one comes before it
+exactly if the run's first document is smaller.
 
 A suffix array over the whole collection does not fit one machine.  Two facts
 divide the work:
@@ -18,6 +21,10 @@ divide the work:
 * Most keys occur in one document only.  A first exchange of bare keys finds
   those that do not, and only segments under shared keys are sorted.
 
+Keys are divided into ranges by their hash, so many that each stands for a few
+megabytes of text, however large the collection.  A task sorts one range at a
+time, and copies only a slice of its suffixes at once.
+
 Documents are packed into blocks of a few megabytes.  A block sends each key and
 each distinct segment once, however many of its documents hold it, which keeps
 frequent passages from piling up in one task.  Answers go back to the block in
@@ -26,7 +33,7 @@ them moves no text.
 
 Defined results: null texts are empty; matches never cross documents; rows that
 repeat a ``doc_id`` do not count as earlier than each other; rows without a
-``doc_id`` are left out; other columns are ignored.
+``doc_id`` come after all others, as if they shared one; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -47,8 +54,13 @@ from fieldplan.session import fresh_path
 MIN_LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 3 * 1024 * 1024
-#: Hash ranges for each shuffle partition; one range is sorted at a time.
+#: Text that one hash range stands for, at most; there are also enough ranges to keep every shuffle partition busy.
+RANGE_BYTES = 8 * 1024 * 1024
 RANGES_PER_PARTITION = 4
+#: Suffixes sorted at once, but for those that share their first two bytes.
+SORTED_AT_ONCE = 1 << 17
+#: Stands for a missing id, after all others.
+NO_ID = (1 << 63) - 1
 KEY_BYTES = 6
 CLEANED = pa.schema([
     ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
@@ -127,7 +139,7 @@ class Block:
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents to blocks: ``block, ids, sizes, text``."""
+    """Documents to blocks: ``block, ids, sizes, text, n_bytes``."""
     compressor, part, made = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId(), 0
     ids: list[int] = []
     texts: list[bytes] = []
@@ -136,7 +148,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block() -> pa.RecordBatch:
         row = {
             "block": (part << 32) + made, "ids": np.array(ids, np.int64).tobytes(),
-            "sizes": np.array(list(map(len, texts)), np.int64).tobytes(), "text": compressor.compress(b"".join(texts)),
+            "sizes": np.array(list(map(len, texts)), np.int64).tobytes(), "text": compressor.compress(b"".join(texts)), "n_bytes": size,
         }
         return pa.RecordBatch.from_pylist([row])
 
@@ -157,22 +169,29 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def first_documents(texts: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
     """For each window of the given distinct segments, the smallest document that holds it.
 
-    The suffixes are sorted by their first ``length`` bytes.  Where neighbours
-    agree in all of them, the longest previous factor reaches ``length``, and
-    the smallest document among them is where the passage came first.
+    Segments come in order of their documents, and stable sorting keeps that
+    order among equal suffixes.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     windows = sizes - length + 1
-    begins = np.cumsum(sizes) - sizes
-    offsets = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    every = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), length)
-    suffixes = every[np.repeat(begins, windows) + offsets].view(f"S{length}").ravel()
-    order = np.argsort(suffixes, kind="stable")
-    ordered = suffixes[order]
-    opens = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    first = np.minimum.reduceat(np.repeat(docs, windows)[order], opens)
-    found = np.empty(len(order), np.int64)
-    found[order] = np.repeat(first, np.diff(np.concatenate((opens, [len(order)]))))
+    shift = np.cumsum(sizes) - sizes - (np.cumsum(windows) - windows)
+    begins = np.arange(windows.sum()) + np.repeat(shift, windows)
+    owner = np.repeat(docs, windows)
+    text = np.frombuffer(b"".join(texts), np.uint8)
+    every = np.lib.stride_tricks.sliding_window_view(text, length)
+    lead = text[begins].astype(np.uint16) << 8 | text[begins + 1]
+    order = np.argsort(lead, kind="stable")
+    ends = np.cumsum(np.bincount(lead, minlength=1 << 16))
+    found, start = np.empty(len(order), np.int64), 0
+    while start < len(order):
+        stop = int(ends[min(np.searchsorted(ends, start + SORTED_AT_ONCE), len(ends) - 1)])
+        places = order[start:stop]
+        suffixes = every[begins[places]].view(f"S{length}").ravel()
+        by_suffix = np.argsort(suffixes, kind="stable")
+        places, suffixes = places[by_suffix], suffixes[by_suffix]
+        opens = np.flatnonzero(np.concatenate(([True], suffixes[1:] != suffixes[:-1])))
+        found[places] = np.repeat(owner[places[opens]], np.diff(np.concatenate((opens, [len(places)]))))
+        start = stop
     return found
 
 
@@ -215,10 +234,12 @@ def find_first(table: pa.Table, length: int) -> pa.Table:
                 docs[place] = doc
             mine.append(place)
         asked.append(mine)
-    texts = list(number)
-    found = first_documents(texts, np.array(docs, np.int64), length)
+    held, first = list(number), np.array(docs, np.int64)
+    by_document = np.argsort(first, kind="stable")
+    texts = [held[i] for i in by_document.tolist()]
+    found = first_documents(texts, first[by_document], length)
     stops = np.cumsum([len(t) - length + 1 for t in texts])
-    by_text = np.split(found, stops[:-1])
+    by_text = dict(zip(by_document.tolist(), np.split(found, stops[:-1])))
     compressor = zstandard.ZstdCompressor(level=1)
     return _answers(rows, [compressor.compress(np.concatenate([by_text[i] for i in mine]).tobytes()) for mine in asked])
 
@@ -247,7 +268,7 @@ def clean(block: Block, shared: list[dict], first: list[dict]) -> list[tuple[int
         gone = removed[start:stop]
         edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
         kept = text[start:stop][~gone].tobytes() if edges else block.raw[start:stop]
-        rows.append((doc_id, stop - start, kept, [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]))
+        rows.append((None if doc_id == NO_ID else doc_id, stop - start, kept, [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]))
     return rows
 
 
@@ -259,11 +280,12 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     """
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = partitions * RANGES_PER_PARTITION
     blocks = _bucketed(
-        documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(pack, "block long, ids binary, sizes binary, text binary"), partitions,
+        documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+        .mapInArrow(pack, "block long, ids binary, sizes binary, text binary, n_bytes long"), partitions,
     )
+    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    ranges = max(partitions * RANGES_PER_PARTITION, -(-n_bytes // RANGE_BYTES))
 
     def ask_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
