@@ -175,6 +175,32 @@ def write_sequences(documents: DataFrame, folder: str, tokenizer: str, end_id: i
     return store(ordered.mapInArrow(write, "part long, path string, n_tokens long"), "sequence-files")
 
 
+class SequenceReader:
+    """Random access to the sequences of one file, for training code.
+
+    ``reader[i]`` holds ``input_ids``, ``is_real``, ``is_start`` and ``doc_ids``
+    as Arrow arrays.  On a local disk they are views on the mapped file: opening
+    it touches the headers of its batches alone, and fetching a sequence only
+    that sequence's bytes.  Files elsewhere are read as a whole when opened.
+    """
+
+    def __init__(self, uri: str):
+        self.source = open_to_read(uri)
+        self.batches = list(pa.ipc.open_stream(self.source))
+        self.ends = np.cumsum([batch.num_rows for batch in self.batches])
+
+    def __len__(self) -> int:
+        return int(self.ends[-1])
+
+    def __getitem__(self, i: int) -> dict[str, pa.Array]:
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        n = int(np.searchsorted(self.ends, i, side="right"))
+        batch = self.batches[n]
+        row = i - int(self.ends[n]) + batch.num_rows
+        return {name: batch[name].slice(row, 1).flatten() for name in batch.schema.names}
+
+
 def documents_in(uri: str) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """Each document of a file: its id, where its ids start, and the ids."""
     with open_to_read(uri) as source:
