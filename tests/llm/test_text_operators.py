@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import os
@@ -103,6 +104,28 @@ def test_repeated_passages_equal_brute_force(documents, nothing, texts):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_passages_of_rows_without_an_id_come_last(spark, monkeypatch):
+    """Many small ranges and slices give the same answers as few large ones."""
+    monkeypatch.setattr(repeated_passages, "RANGE_BYTES", 100)
+    passage = prose(60, 40)
+    rows = [(None, passage), (None, passage), (7, passage + prose(61, 30)), (9, "x" + passage)]
+    cleaned = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    size = len(passage.encode())
+    left = sorted((r.doc_id or 0, r.n_bytes - len(r.kept)) for r in cleaned.collect())
+    assert left == [(0, size), (0, size), (7, 0), (9, size)]
+
+
+def test_smallest_documents_are_found_slice_by_slice(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SORTED_AT_ONCE", 16)
+    rng = random.Random(17)
+    texts = sorted({bytes(rng.choices(b"ab\0\xff", k=rng.randint(6, 30))) for _ in range(80)}, key=lambda _: rng.random())
+    docs = sorted(rng.choices(range(40), k=len(texts)))
+    windows = [(text[i:i + 6], doc) for text, doc in zip(texts, docs) for i in range(len(text) - 5)]
+    least = {window: doc for window, doc in sorted(windows, key=lambda w: -w[1])}
+    found = repeated_passages.first_documents(texts, repeated_passages.np.array(docs), 6)
+    assert found.tolist() == [least[window] for window, _ in windows]
+
+
 def test_quality_figures_and_verdicts(documents, nothing, texts):
     rows = by_id(quality.quality_figures(documents))
     for doc_id, text in enumerate(texts):
@@ -173,6 +196,18 @@ def test_fingerprints_and_groups_equal_brute_force(documents, nothing, texts):
     assert simhash.keep_one_of_each(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Ids are missing or repeat, with equal and with other texts; one column is named like a helper."""
+    a, b, c = (prose(50 + i, 200) for i in range(3))
+    rows = [(1, a, "a1"), (1, a, "a1"), (1, b, "b1"), (2, a, "a2"), (None, b, "b"), (None, c, "c"), (None, c, "c"), (3, None, "n"), (4, "", "n4")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place string").repartition(4)
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.place for r in kept.collect()) == ["a1", "b1", "c", "n"]
+    named = {(r.doc_id, r.component_id) for r in simhash.groups(docs).collect()}
+    assert named == {(1, 1), (2, 1), (None, 1), (None, None), (3, 3), (4, 3)}
+
+
 def test_links_connect_all_close_fingerprints(spark):
     rng = random.Random(8)
     centres = [rng.getrandbits(64) for _ in range(40)]
@@ -250,18 +285,58 @@ def test_token_files_round_trip(spark, documents, nothing, texts):
     assert token_files.tokenize_documents(nothing, path).count() == 0
 
 
+def test_single_sequences_are_fetched_from_mapped_files(spark, documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_sequences(documents, fresh_path(spark, "sequences"), path, length=16)
+    for file in files.collect():
+        reader = token_files.SequenceReader(file.path)
+        stream = [i for _, _, ids in token_files.documents_in(file.path) for i in ids.tolist()]
+        before = pa.total_allocated_bytes()
+        for i in (len(reader) - 1, 0, len(reader) // 2):
+            found = reader[i]
+            real = found["input_ids"].filter(found["is_real"]).to_pylist()
+            assert len(found["input_ids"]) == 16 and real == stream[16 * i:16 * i + 16]
+            assert len(found["doc_ids"]) == found["is_start"].true_count
+        del found
+        assert pa.total_allocated_bytes() - before < 4_096  # the sequences themselves are views
+        with pytest.raises(IndexError):
+            reader[len(reader)]
+
+
 def test_archives_round_trip(spark):
-    pages = [(1, "http://a/", "<p>é</p>"), (2, None, None), (3, "http://b/", ""), (4, "http://c/\n", "<p>é</p>"), (5, "http://d/", "x" * 100_000)]
+    pages = [(1, "http://a/", "<p>é</p>"), (2, None, None), (3, "http://b/", ""), (4, "http://c/\n", "<p>é</p>"), (5, "http://d/", "x" * 100_000), (None, "http://e/", "<b>")]
     packages = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), fresh_path(spark, "archives"))
     rows = by_id(web_archives.read_archives(packages))
     for page_id, _, html in pages:
         raw = (html or "").encode()
         assert (rows[page_id].payload_bytes, rows[page_id].payload_digest) == (len(raw), web_archives.payload_digest(raw))
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
-        1: ("response", None), 2: ("response", None), 3: ("revisit", 2), 4: ("revisit", 1), 5: ("response", None),
+        1: ("response", None), 2: ("response", None), 3: ("revisit", 2), 4: ("revisit", 1), 5: ("response", None), None: ("response", None),
     }
 
 
+def test_packages_made_by_others_are_read(spark, tmp_path):
+    """A made-up package: two archive files, one of them plain, a packed index, a gzipped one, and loosely written headers."""
+
+    def response(url: str, body: str) -> bytes:
+        http = f"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n{body}"
+        return f"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID:<urn:uuid:{body}>\r\nWARC-Target-URI: {url}\r\nContent-Type: application/http;msgtype=response\r\nContent-Length:  {len(http)}\r\n\r\n{http}\r\n\r\n".encode()
+
+    def line(name: str, offset: int, record: bytes) -> str:
+        return f'org,example)/ 20240101000000 {{"url": "x", "filename": "{name}", "offset": "{offset}", "length": {len(record)}}}\n'
+
+    one, two, three = gzip.compress(response("http://a/", "one")), gzip.compress(response("http://b/", "two")), response("http://c/", "three")
+    path = tmp_path / "made.wacz"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("archive/a.warc.gz", one + two)
+        package.writestr("archive/b.warc", three)
+        package.writestr("indexes/index.idx", "!meta 0 {}", zipfile.ZIP_DEFLATED)
+        package.writestr("indexes/index.cdxj", line("a.warc.gz", 0, one) + line("a.warc.gz", len(one), two), zipfile.ZIP_DEFLATED)
+        package.writestr("indexes/more.cdx.gz", gzip.compress(b'!meta 0 {"format": "cdxj"}\n') + gzip.compress(line("b.warc", 0, three).encode()))
+    records = web_archives.package_records(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert sorted((r.url, bytes(r.payload), r.payload_bytes) for r in records) == [("http://a/", b"one", 3), ("http://b/", b"two", 3), ("http://c/", b"three", 5)]
+
+
 def test_large_directories_are_read():
     """Every size and offset moved to the ZIP64 field, as in packages beyond 4 GiB."""
     packed = io.BytesIO()
