@@ -14,6 +14,10 @@ Two kinds of rules share this index:
 
 A URL that no rule matches is allowed.
 
+Rules can also come from a file of filter lines (:func:`read_filters`).  Their
+tokens are derived from the lines themselves.  A line without any whole token is
+tried on every URL.
+
 Defined results: a null URL, or one without ``://``, has an empty host and path
 and is judged by the pattern rules alone; repeated rows get the same verdict.
 """
@@ -31,7 +35,10 @@ from fieldplan.llm.tables import read_table, store
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``tokens``: lower-case words that every matching URL holds, bounded by other characters or its ends."""
+    """``tokens``: lower-case words that every matching URL holds, bounded by other characters or its ends.
+
+    Without tokens, the rule is tried on every URL.
+    """
 
     name: str
     verdict: str
@@ -40,6 +47,10 @@ class UrlRule:
     is_place: bool = False
 
 
+#: Every URL has this token.
+ANY_URL = ""
+
+
 def place_rule(place: str, verdict: str) -> UrlRule:
     """A rule for ``host/path``: the host, all its subdomains, and every path that starts with the given one."""
     host, _, path = place.partition("/")
@@ -50,7 +61,7 @@ def place_rule(place: str, verdict: str) -> UrlRule:
 
 def word_rule(word: str, verdict: str = "block") -> UrlRule:
     """A pattern rule for a whole word anywhere in the URL."""
-    return UrlRule(word, verdict, rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word.lower(),))
+    return UrlRule(word, verdict, rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", tuple(re.findall(r"[a-z0-9]+", word.lower())))
 
 
 PLACES = (
@@ -66,7 +77,7 @@ PATTERNS = (
     UrlRule("link farm", "block", r"(?i)://(?:[^/?#]*[.-])?farm\.", ("farm",)),
     *(word_rule(w) for w in ("casino", "poker", "viagra", "porn", "xxx", "warez", "torrent")),
     UrlRule("search result", "block", r"(?i)/search/?\?(?:.*&)?q=", ("search", "q")),
-    UrlRule("login page", "block", r"(?i)/(?:login|signin)(?:[/.?#]|$)", ("login",)),
+    UrlRule("login page", "block", r"(?i)/login(?:[/.?#]|$)", ("login",)),
     UrlRule("sign-in page", "block", r"(?i)/signin(?:[/.?#]|$)", ("signin",)),
 )
 
@@ -82,15 +93,45 @@ def path_of(url: Column) -> Column:
 
 
 def rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
-    rows = [(r.name, r.verdict, r.pattern, list(r.tokens), r.is_place) for r in rules]
+    rows = [(r.name, r.verdict, r.pattern, list(r.tokens) or [ANY_URL], r.is_place) for r in rules]
     return spark.createDataFrame(rows, "name string, verdict string, pattern string, tokens array<string>, is_place boolean")
 
 
+def read_filters(spark: SparkSession, path: str) -> DataFrame:
+    """The rules of a file of filter lines, as ad blockers write them.
+
+    ``*`` stands for any characters and ``^`` for a separator or the end.  ``|``
+    ties a line to the start or end of the URL, ``||`` to its host or a parent
+    domain.  Lines block; with ``@@`` before them they allow.  Blank lines and
+    comments (``!``) are left out.
+    """
+    lines = spark.read.text(path).select(F.trim("value").alias("name")).filter("name != '' AND name NOT LIKE '!%'").distinct()
+    body = F.regexp_replace("name", "^@@", "")
+    parts = lines.select(
+        "name",
+        F.regexp_extract(body, r"^\|{0,2}", 0).alias("start"),
+        F.regexp_replace(body, r"^\|{1,2}|\|$", "").alias("core"),
+        F.regexp_extract(body, r"(?<=[^|])\|$", 0).alias("end"),
+    )
+    begin = F.when(F.col("start") == "||", r"^[^:/?#]+://(?:[^/?#]*\.)?").when(F.col("start") == "|", "^").otherwise("")
+    escaped = F.regexp_replace("core", r"([^A-Za-z0-9*^])", r"\\$1")
+    pattern = F.replace(F.replace(escaped, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(r"(?:[^A-Za-z0-9_.%-]|$)"))
+    # Where the line may go on with letters or digits, a word is no whole token.
+    open_end = lambda mark: F.when(F.col(mark) == "", "*").otherwise("|")
+    bounded = F.concat(open_end("start"), F.lower("core"), open_end("end"))
+    tokens = F.regexp_extract_all(bounded, F.lit(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])"), F.lit(0))
+    return parts.select(
+        "name", F.when(F.startswith("name", F.lit("@@")), "allow").otherwise("block").alias("verdict"),
+        F.concat(F.lit("(?is)"), begin, pattern, F.when(F.col("end") == "", "").otherwise("$")).alias("pattern"),
+        F.when(F.size(tokens) > 0, F.array_distinct(tokens)).otherwise(F.array(F.lit(ANY_URL))).alias("tokens"), F.lit(False).alias("is_place"),
+    )
+
+
 def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct ``url``: ``url, host, path, rule, pattern_rule, verdict``."""
     distinct = store(urls.select(F.coalesce("url", F.lit("")).alias("url")).distinct(), "urls")
     parts = distinct.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    tokens = parts.select("*", F.explode(F.array_distinct(F.split(F.lower("url"), "[^a-z0-9]+"))).alias("token"))
+    tokens = parts.select("*", F.explode(F.array_union(F.split(F.lower("url"), "[^a-z0-9]+"), F.array(F.lit(ANY_URL)))).alias("token"))
 
     wanted = rules.select(F.explode("tokens").alias("token")).distinct()
     seen = tokens.join(wanted, "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))

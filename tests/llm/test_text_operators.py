@@ -271,6 +271,23 @@ def test_url_rules(spark):
     assert {u: (r.host, r.path, r.rule, r.verdict) for u, r in judged.items()} == expected
 
 
+def test_filter_lines_find_what_their_patterns_match(spark, tmp_path):
+    """A made-up list: the index must find the same URLs as trying every line on every URL."""
+    lines = ["||ads.example^", "/banner/*/img^", "|https://x.example/exact|", "@@||good.ads.example^", "track", "^promo^", "-ad-300x250."]
+    path = tmp_path / "filters.txt"
+    path.write_text("! a comment\n\n" + "\n".join(lines))
+    rules = url_rules.read_filters(spark, str(path))
+    expected = {
+        "http://ads.example/": "||ads.example^", "https://www.ads.example:80/x": "||ads.example^", "http://badads.example/": None, "http://ads.example.org/": None,
+        "http://h/banner/a/b/img?x": "/banner/*/img^", "http://h/banner/images": None, "https://x.example/exact": "|https://x.example/exact|",
+        "https://x.example/exactly": None, "http://h/Backtracking": "track", "http://h/?promo=1": "^promo^", "http://h/promos": None, "http://h/my-ad-300x250.gif": "-ad-300x250.",
+    }
+    judged = url_rules.judge_urls(spark.createDataFrame([(u,) for u in expected], "url string"), rules).collect()
+    assert {r.url: r.pattern_rule for r in judged} == expected
+    assert all((r.verdict == "block") == bool(r.pattern_rule) for r in judged)
+    assert {r.name: r.tokens for r in rules.collect()}["/banner/*/img^"] == ["banner", "img"]
+
+
 def test_token_files_round_trip(spark, documents, nothing, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
