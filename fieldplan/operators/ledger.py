@@ -2,9 +2,10 @@
 
 A load is what arrived in one calendar month (UTC).  Merging it appends its own
 totals, one row per series and invoice month, to a stored table partitioned by
-load; nothing that was stored before is read or written again.  The table's
-partitions tell which loads it holds, so a load that is offered twice, or once
-more after a failed run, is merged once.  Reading the ledger adds the loads up.
+load; nothing that was stored before is read or written again.  A partition
+counts once Spark has marked it as complete, so a load that is offered twice is
+merged once, and one whose write broke off is written anew.  Reading the ledger
+adds the complete loads up.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ def loads_of(spine: DataFrame) -> list[date]:
 
 
 def merged_loads(spark: SparkSession, ledger: str) -> set[date]:
-    """The loads that the stored ledger holds, read from its partitions."""
+    """The loads that the stored ledger holds in full."""
     if not path_exists(spark, ledger):
         return set()
-    return {r.load for r in spark.read.parquet(ledger).select(F.col("load").cast("date")).distinct().collect()}
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(hadoop)]
+    loads = {name.removeprefix("load=") for name in names if name.startswith("load=")}
+    return {date.fromisoformat(load) for load in loads if path_exists(spark, f"{ledger}/load={load}/_SUCCESS")}
 
 
 def merge_load(spine: DataFrame, ledger: str, load: date) -> bool:
@@ -47,13 +52,14 @@ def merge_load(spine: DataFrame, ledger: str, load: date) -> bool:
     totals = arrived.groupBy(*SERIES, "month").agg(
         exact_sum("sales").alias("sales"), exact_sum("volume").alias("volume"), F.max("loaded_at").alias("last_loaded_at"),
     )
-    totals.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(ledger)
+    totals.write.mode("overwrite").parquet(f"{ledger}/load={load}")
     return True
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """Totals per series and month, what the first load said, and whether a later one restated it."""
-    return spark.read.parquet(ledger).groupBy(*SERIES, "month").agg(
+    complete = F.col("load").cast("date").isin(*merged_loads(spark, ledger))
+    return spark.read.parquet(ledger).filter(complete).groupBy(*SERIES, "month").agg(
         F.sum("sales").cast("decimal(38,6)").alias("sales"),
         F.sum("volume").cast("decimal(38,6)").alias("volume"),
         F.min(F.struct("load", "sales")).getField("sales").alias("first_sales"),

@@ -107,15 +107,19 @@ def archive_run(spark: SparkSession, stages: Callable[[], dict[str, DataFrame]],
 
     An occupied destination is refused before anything is computed, unless
     ``overwrite``: then each table replaces the one of the earlier run.  The
-    manifest is written last, so an archive without one is incomplete.
+    manifest is emptied first and written last, so an archive whose manifest is
+    missing or empty is incomplete.
     """
     if path_exists(spark, dest) and not overwrite:
         raise FileExistsError(f"destination holds a run: {dest}")
     mode = "overwrite" if overwrite else "errorifexists"
-    rows = []
-    for name, stage in stages().items():
+    schema = "stage string, rows bigint, run_date date"
+    tables, rows = stages(), []
+    if overwrite:
+        spark.createDataFrame([], schema).write.mode(mode).parquet(f"{dest}/manifest")
+    for name, stage in tables.items():
         stage.write.mode(mode).parquet(f"{dest}/{name}")
         rows.append((name, spark.read.parquet(f"{dest}/{name}").count(), run_date))
-    manifest = spark.createDataFrame(rows, "stage string, rows bigint, run_date date")
+    manifest = spark.createDataFrame(rows, schema)
     manifest.coalesce(1).write.mode(mode).parquet(f"{dest}/manifest")
     return spark.read.parquet(f"{dest}/manifest")

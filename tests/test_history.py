@@ -52,6 +52,17 @@ def test_a_month_without_a_load_leaves_no_gap(spark, make_spine):
     assert int(ledger.read_ledger(spark, path).first().sales) == 10
 
 
+def test_a_load_whose_write_broke_off_is_written_anew(spark, make_spine):
+    spine = make_spine([arrived(spine_row(1, date(2026, 1, 1), sales="5"), 2026, month, 3) for month in (2, 3)])
+    path = Path(tempfile.mkdtemp()) / "ledger"
+    for load in ledger.loads_of(spine):
+        ledger.merge_load(spine, str(path), load)
+    (path / "load=2026-03-01" / "_SUCCESS").unlink()
+    assert int(ledger.read_ledger(spark, str(path)).first().sales) == 5
+    assert [ledger.merge_load(spine, str(path), load) for load in ledger.loads_of(spine)] == [False, True]
+    assert int(ledger.read_ledger(spark, str(path)).first().sales) == 10
+
+
 def test_a_segmentation_knows_only_what_was_loaded_before_it(make_spine):
     days = [date(2026, 1, 7), date(2026, 2, 7)]
     month = date(2025, 12, 1)
@@ -104,6 +115,10 @@ def test_an_archive_is_refused_or_replaced(spark):
     manifest = sinks.archive_run(spark, stages(2), path, jobs.RUN_DATE, overwrite=True)
     assert {r.stage: r.rows for r in manifest.collect()} == {"one": 2, "two": 4}
     assert spark.read.parquet(f"{path}/two").count() == 4
+    broken = lambda: {"one": spark.range(1), "two": spark.range(1).select(F.raise_error(F.lit("made up")).alias("id"))}
+    with pytest.raises(Exception, match="made up"):
+        sinks.archive_run(spark, broken, path, jobs.RUN_DATE, overwrite=True)
+    assert spark.read.parquet(f"{path}/manifest").count() == 0
     with pytest.raises(ValueError):
         PlanRun(spark, path, None)
 
