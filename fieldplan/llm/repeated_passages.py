@@ -318,16 +318,19 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*rows), CLEANED)], schema=CLEANED)
 
     answered = "block long, range long, answer binary"
+    # As many tasks as the ranges need, so that none reads more as the collection grows.
+    by_range = lambda asked: asked.repartition(-(-ranges // RANGES_PER_PARTITION), "range").groupBy("range")
     by_block = lambda answers, name: answers.groupBy("block").agg(F.collect_list(F.struct("range", "answer")).alias(name))
     shared = by_block(
-        blocks.mapInArrow(ask_keys, "range long, block long, keys binary, local binary").groupBy("range").applyInArrow(mark_shared, answered),
+        by_range(blocks.mapInArrow(ask_keys, "range long, block long, keys binary, local binary")).applyInArrow(mark_shared, answered),
         "shared",
     )
     known = _bucketed(shared, partitions)
     first = by_block(
-        blocks.join(known, "block", "left")
-        .mapInArrow(ask_segments, "range long, block long, text binary, sizes binary, docs binary")
-        .groupBy("range").applyInArrow(lambda table: find_first(table, min_length), answered),
+        by_range(
+            blocks.join(known, "block", "left")
+            .mapInArrow(ask_segments, "range long, block long, text binary, sizes binary, docs binary")
+        ).applyInArrow(lambda table: find_first(table, min_length), answered),
         "first",
     )
     return blocks.join(known, "block", "left").join(first, "block", "left").mapInArrow(
