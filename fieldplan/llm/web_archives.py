@@ -34,6 +34,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def payload_digest(payload: bytes) -> str:
 def search_key(url: str) -> str:
     """The address with its host reversed, as ``org,example)/path``, so that a site's pages sort together."""
     host, path = re.match(r"(?:\w+://)?([^/?#:]*)(?::\d*)?([^#]*)", url).groups()
-    return ",".join(reversed(host.lower().split("."))) + ")" + ("".join(path.split()) or "/")
+    return ",".join(reversed("".join(host.lower().split()).split("."))) + ")" + ("".join(path.split()) or "/")
 
 
 def record(page_id: int, url: str, payload: bytes, first_id: int | None) -> tuple[bytes, str]:
@@ -173,9 +174,10 @@ class PackageReader:
                 continue
             index = self.read(name)
             for line in (gzip.decompress(index) if name.endswith(".gz") else index).decode().splitlines():
-                if "{" not in line or line.startswith("!"):  # lines about the index itself
+                _, _, text = line.partition(" {")  # addresses hold no space, but may hold a brace
+                place = json.loads("{" + text) if text else {}
+                if "filename" not in place:  # lines about the index itself
                     continue
-                place = json.loads(line[line.index("{"):])
                 yield archives[place["filename"].rpartition("/")[2]], int(place["offset"]), int(place["length"])
 
     def records(self) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
@@ -197,10 +199,13 @@ def headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
-def write_archives(pages: DataFrame, folder: str, smallest_shared: int = SMALLEST_SHARED) -> DataFrame:
+def write_archives(
+    pages: DataFrame, folder: str, smallest_shared: int = SMALLEST_SHARED, package_bytes: int = PACKAGE_BYTES,
+) -> DataFrame:
     """Archive all pages (``page_id, url, html``) and return the list of packages: ``path, n_records``.
 
     Payloads below ``smallest_shared`` bytes are archived in full even if they repeat.
+    A task starts the next package when one holds ``package_bytes`` of payloads.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -222,17 +227,13 @@ def write_archives(pages: DataFrame, folder: str, smallest_shared: int = SMALLES
         )
         while (first := next(rows, None)) is not None:
             path = f"{folder}/pages-{uuid.uuid4().hex}.wacz"
-            n = write_package(path, _chain(first, rows))
+            # Not a generator of its own: when a package is full, that would close ``rows`` with it.
+            n = write_package(path, chain([first], rows), package_bytes)
             yield pa.RecordBatch.from_pylist([{"path": path, "n_records": n}])
 
     return store(planned.mapInArrow(write, "path string, n_records long"), "packages")
 
 
-def _chain(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
-    yield first
-    yield from rest
-
-
 RECORDS = pa.schema([
     ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
     ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),

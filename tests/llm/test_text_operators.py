@@ -332,6 +332,15 @@ def test_archives_round_trip(spark):
     }
 
 
+def test_full_packages_lose_no_page(spark):
+    """One task fills many packages; the addresses, made up for the test, look like parts of an index."""
+    urls = ["http://a/{id}", "!meta", "b {\u2028c", "http://d/ {x"]
+    pages = spark.createDataFrame([(i, urls[i % 4], str(i) * 10) for i in range(20)], "page_id long, url string, html string").coalesce(1)
+    packages = web_archives.write_archives(pages, fresh_path(spark, "archives"), package_bytes=50)
+    assert packages.count() > 3
+    assert sorted(r.page_id for r in web_archives.read_archives(packages).collect()) == list(range(20))
+
+
 def test_packages_made_by_others_are_read(spark, tmp_path):
     """A made-up package: two archive files, one of them plain, a packed index, a gzipped one, and loosely written headers."""
 
