@@ -31,8 +31,6 @@ from fieldplan.llm.tables import read_table
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Labelled documents that bands are fitted on, at most.
-FIT_ROWS = 20_000
 #: Labelled documents that a length class needs for a band of its own.
 FIT_CLASS_ROWS = 30
 #: Half the width of a fitted band, in standard deviations.
@@ -150,24 +148,26 @@ def compression_ratio(text: Column, level: int) -> Column:
 
 def fit_bands(
     documents: DataFrame, labels: DataFrame, bands: CompressionBands = CompressionBands(),
-    rows: int = FIT_ROWS, class_rows: int = FIT_CLASS_ROWS, width: float = FIT_WIDTH,
+    class_rows: int = FIT_CLASS_ROWS, width: float = FIT_WIDTH,
 ) -> CompressionBands:
     """``bands`` narrowed to what good documents of this collection show.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  Lengths are classed in
     half powers of two.  A class with enough good documents gets the band of
     ``width`` standard deviations around their mean ratio; others keep the band
-    they had.  At most ``rows`` labelled documents are used, chosen by a hash of
-    their id, so reruns agree.  Ids with several labels count as good only if all are.
+    they had.  Every labelled document counts.  Ids with several labels count as
+    good only if all are.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1 AND doc_id IS NOT NULL")
-    chosen = good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.select("doc_id", "text").filter("length(text) > 0").join(F.broadcast(chosen), "doc_id", "left_semi")
+    # Measured before the join, so that numbers are shuffled and not texts.  The good
+    # ids are distinct; a semi join would be moved below the measuring.
+    measured = documents.filter("length(text) > 0").select(
+        "doc_id",
+        F.floor(2 * F.log2(F.octet_length("text").cast("double"))).alias("class"),
+        compression_ratio(F.col("text"), bands.level).alias("ratio"),
+    )
     classes = (
-        texts.select(
-            F.floor(2 * F.log2(F.octet_length("text").cast("double"))).alias("class"),
-            compression_ratio(F.col("text"), bands.level).alias("ratio"),
-        )
+        measured.join(good.select("doc_id"), "doc_id")
         .groupBy("class")
         .agg(F.count("*").alias("n"), F.avg("ratio").alias("mean"), F.stddev("ratio").alias("spread"))
         .filter(F.col("n") >= class_rows)

@@ -148,6 +148,13 @@ def test_fitted_bands_tell_held_out_documents(spark, data_root):
     assert quality.fit_bands(docs, labels.limit(0)) == quality.CompressionBands()
 
 
+def test_bands_are_fitted_on_all_labels(spark):
+    """A class that needs every one of 20,500 labels gets its own band."""
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    assert quality.fit_bands(docs, labels, class_rows=20_500) != quality.CompressionBands()
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     """Ids are missing or repeat; other columns have names that the operator uses."""
     good = prose(40, 300)
