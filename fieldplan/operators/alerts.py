@@ -37,18 +37,23 @@ def judged_months(rows: DataFrame) -> DataFrame:
     return judged.filter(F.col("_held") == USUAL_MONTHS).select("account_id", "month", "sales", "usual")
 
 
-def watch_sales(spark: SparkSession, source: str, path: str, files_at_once: int = 1) -> None:
-    """Take in all files of ``source`` that the watch at ``path`` has not seen yet."""
+def watch_sales(spark: SparkSession, source: str, path: str, files_at_once: int | None = None) -> None:
+    """Take in all files of ``source`` that the watch at ``path`` has not seen yet.
+
+    They make one batch unless ``files_at_once`` is given.  Each batch judges its
+    accounts by all their rows so far, so many small ones read the early rows again and again.
+    """
 
     def take(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        in_time(batch).distinct().write.mode("overwrite").parquet(f"{path}/rows/batch={number}")
+        in_time(batch).repartition("account_id").distinct().write.mode("overwrite").parquet(f"{path}/rows/batch={number}")
         touched = session.read.schema(SALES_SPINE).parquet(f"{path}/rows/batch={number}").select("account_id").distinct()
         rows = session.read.schema(SALES_SPINE).parquet(f"{path}/rows/batch=*")
-        judged = judged_months(rows.join(touched, "account_id", "left_semi"))
+        judged = judged_months(rows.join(touched, "account_id", "left_semi").repartition("account_id"))
         judged.write.mode("overwrite").parquet(f"{path}/judged/batch={number}")
 
-    stream = spark.readStream.schema(SALES_SPINE).option("maxFilesPerTrigger", files_at_once).parquet(source)
+    limit = {} if files_at_once is None else {"maxFilesPerTrigger": files_at_once}
+    stream = spark.readStream.schema(SALES_SPINE).options(**limit).parquet(source)
     query = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start()
     query.awaitTermination()
 

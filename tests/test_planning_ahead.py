@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import math
 import os
@@ -207,6 +208,7 @@ def test_alerts_do_not_depend_on_how_rows_arrive(spark, data_root):
     source, path = fresh_path(spark, "arriving").removeprefix("file:"), fresh_path(spark, "watch")
     spine.orderBy(F.xxhash64("month", "account_id")).repartition(3).write.parquet(source)
     alerts.watch_sales(spark, source, path)
+    assert len(glob.glob(f"{path.removeprefix('file:')}/judged/batch=*")) == 1  # files that wait together are judged together
     found = lambda: {tuple(r) for r in alerts.standing_alerts(spark, path).collect()}
     assert found() == expected and expected
     late = datetime(2030, 1, 1, tzinfo=timezone.utc)
