@@ -28,6 +28,13 @@ def test_twelve_forecast_months_per_series_and_tier(run):
     assert {r["count"] for r in per.select("count").distinct().collect()} == {12}
 
 
+def test_planning_rows_stay_light(run):
+    """Months are stored by account, so that grouping them by line moves no rows; planning rows carry no curves."""
+    lines = run.series_months.groupBy("account_id", "category", "species").count()
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert not [c for c, kind in run.plan.dtypes if kind.startswith(("map", "array"))]
+
+
 def test_forecast_is_never_negative(run):
     rows = run.forecast_rows()
     bad = rows.filter((F.col("monthly_opportunity") < 0) | (F.col("monthly_opportunity_volume") < 0)).count()
