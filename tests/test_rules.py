@@ -109,6 +109,17 @@ def test_lapse_start_needs_a_following_lapsed_row(make_spine):
     assert [r.lapse_start for r in starts] == [months[2]]
 
 
+def test_forecast_features_hold_the_asked_months_only(make_spine):
+    spine = make_spine([spine_row(1, m, sales=str(i)) for i, m in enumerate(months_back(T, 12), 1)])
+    totals = opportunity.sales_totals(spine)
+    sm = opportunity.series_months(totals)
+    none = sm.select("account_id", "category", "species", *(F.lit(0.0).alias(c) for c in ("opportunity", "opportunity_volume", "avg_sales", "avg_volume"))).distinct()
+    row = forecast.series_features(sm, totals, none, T, [12]).first()
+    assert [h for h, entry in enumerate(row.ly, 1) if entry] == [12] and row.ly[11].sales == 12.0
+    assert [m for m, entry in enumerate(row.curve, 1) if entry] == [T.month]
+    assert row.curve[T.month - 1].sales_share == pytest.approx(12 / 78)
+
+
 def test_two_lapsed_rows_in_one_month_qualify(make_spine):
     months = months_back(T, 2)
     spine = make_spine([spine_row(1, months[0], status="Lost"), spine_row(1, months[0], status="Lost"),
