@@ -41,6 +41,17 @@ def test_cume_dist_matches_window(skewed):
     assert compare(rows_of_spark(got), rows_of_spark(expected)) is None
 
 
+def test_cume_dist_of_several_values_moves_other_columns_once(skewed):
+    rows = skewed.withColumns({"half": F.floor(F.col("value") / 2), "sign": F.signum("value"), "note": F.array("id")})
+    values = {"value": "a", "half": "b", "sign": "c"}
+    placed = cume_dist(rows, ["territory"], values)
+    over = {c: F.cume_dist().over(Window.partitionBy("territory").orderBy(F.col(c).asc_nulls_last())) for c in values}
+    expected = rows.withColumns({out: over[c] for c, out in values.items()})
+    assert compare(rows_of_spark(placed.drop("note")), rows_of_spark(expected.drop("note"))) is None
+    mentions = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("note#")
+    assert mentions(placed) == mentions(cume_dist(rows, ["territory"], {"value": "a"}))
+
+
 def test_percentiles_match_spark(skewed):
     ps = [0.0, 0.25, 0.33, 0.5, 0.9, 0.95, 0.97, 1.0]
     expected = {r.territory: r.p for r in skewed.groupBy("territory").agg(F.percentile("value", ps).alias("p")).collect()}
