@@ -37,14 +37,14 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_stage(df: DataFrame, folder: str, name: str, csv_dump: bool = True) -> str:
-    """Store a stage table as Parquet and, optionally, as a header CSV dump.
+    """Store a stage table as Parquet and, optionally, as a header CSV dump (gzip, as text takes many times the room).
 
     Both replace what a previous run wrote under the same name.
     """
     path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     if csv_dump:
-        df.sparkSession.read.parquet(path).write.mode("overwrite").option("header", True).csv(f"{path}_csv")
+        df.sparkSession.read.parquet(path).write.mode("overwrite").option("header", True).option("compression", "gzip").csv(f"{path}_csv")
     return path
 
 

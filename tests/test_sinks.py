@@ -37,6 +37,7 @@ def test_write_stage_replaces_the_previous_run(spark):
     sinks.write_stage(spark.range(3), folder, "t")
     assert spark.read.parquet(f"{folder}/t").count() == 3
     assert spark.read.option("header", True).csv(f"{folder}/t_csv").count() == 3
+    assert list(Path(folder, "t_csv").glob("part-*.csv.gz")) and not list(Path(folder, "t_csv").glob("part-*.csv"))
 
 
 def test_export_upper_cases_headers_and_keeps_leading_space(spark, data_root):
