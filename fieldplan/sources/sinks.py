@@ -118,7 +118,7 @@ def archive_run(spark: SparkSession, stages: Callable[[], dict[str, DataFrame]],
     if overwrite:
         spark.createDataFrame([], schema).write.mode(mode).parquet(f"{dest}/manifest")
     for name, stage in tables.items():
-        stage.write.mode(mode).parquet(f"{dest}/{name}")
+        stage.write.mode(mode).option("compression", "zstd").parquet(f"{dest}/{name}")
         rows.append((name, spark.read.parquet(f"{dest}/{name}").count(), run_date))
     manifest = spark.createDataFrame(rows, schema)
     manifest.coalesce(1).write.mode(mode).parquet(f"{dest}/manifest")
