@@ -75,3 +75,15 @@ def test_rows_of_one_value_are_dealt_over_many_tasks(spark):
     placed = positions(rows, ["territory"], "value", order, "pos", tie_id="id")
     largest = placed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 10_000
+
+
+def test_rows_are_shuffled_once_for_their_position(spark, skewed):
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        placed = positions(skewed, ["territory"], "value", [F.col("value").desc(), F.col("id").asc()], "pos", tie_id="id")
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    # The rows once; the rows of each step when they are counted, summed up and joined.
+    assert plan.count("Exchange hashpartitioning") == 4
