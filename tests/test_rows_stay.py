@@ -53,3 +53,9 @@ def test_lines_are_joined_within_their_account(lines):
     joined = join_lines(lines, other)
     assert shuffled(joined) == set()
     assert joined.filter("note = found").count() == joined.count() == 60
+
+
+def test_months_are_summed_from_the_stored_totals(spark, make_spine):
+    run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": make_spine([spine_row(i, date(2026, 10, 1)) for i in range(9)])})
+    assert sorted(run.series_months.inputFiles()) == sorted(run.totals.inputFiles())
+    assert shuffled(run.series_months) == set()
