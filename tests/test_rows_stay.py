@@ -59,3 +59,10 @@ def test_months_are_summed_from_the_stored_totals(spark, make_spine):
     run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": make_spine([spine_row(i, date(2026, 10, 1)) for i in range(9)])})
     assert sorted(run.series_months.inputFiles()) == sorted(run.totals.inputFiles())
     assert shuffled(run.series_months) == set()
+
+
+def test_shares_come_to_the_rows_of_an_owner(lines):
+    placed = cume_dist(lines, ["territory"], {"monthly_opportunity": "share"}, owner="account_id")
+    expected = lines.withColumn("share", F.cume_dist().over(Window.partitionBy("territory").orderBy("monthly_opportunity")))
+    assert "note" not in shuffled(placed)
+    assert compare(rows_of_spark(placed.select(*expected.columns)), rows_of_spark(expected)) is None
