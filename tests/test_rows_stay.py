@@ -66,3 +66,13 @@ def test_shares_come_to_the_rows_of_an_owner(lines):
     expected = lines.withColumn("share", F.cume_dist().over(Window.partitionBy("territory").orderBy("monthly_opportunity")))
     assert "note" not in shuffled(placed)
     assert compare(rows_of_spark(placed.select(*expected.columns)), rows_of_spark(expected)) is None
+
+
+def test_actions_come_to_the_lines(lines):
+    accounts = lines.select("account_id", "territory").distinct().selectExpr(
+        "*", "'Clinic' AS account_name", "'A' AS tier", "'A' AS tier_group", "'Small' AS size", "account_id = 3 AS sample",
+        "false AS just_visited", "'FOLLOW-UP' AS action", "1.0D AS total_opportunity", "0.0D AS total_opportunity_volume")
+    key = ["account_id", "category", "species"]
+    acted = actions.line_actions(accounts, lines, lines.select(*key, (F.col("note") == 3).alias("selected")), lines.select(*key, F.lit(0.5).alias("share")))
+    assert "note" not in shuffled(acted)
+    assert {(r.note, r.action) for r in acted.collect()} == {(i, "EDUCATION + SAMPLE" if i == 3 else "FOLLOW-UP") for i in range(60)}
