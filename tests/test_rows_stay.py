@@ -76,3 +76,10 @@ def test_actions_come_to_the_lines(lines):
     acted = actions.line_actions(accounts, lines, lines.select(*key, (F.col("note") == 3).alias("selected")), lines.select(*key, F.lit(0.5).alias("share")))
     assert "note" not in shuffled(acted)
     assert {(r.note, r.action) for r in acted.collect()} == {(i, "EDUCATION + SAMPLE" if i == 3 else "FOLLOW-UP") for i in range(60)}
+
+
+def test_only_what_ranks_lines_is_shuffled(lines):
+    ranked = actions.opportunity_ranks(lines.withColumn("account_name", F.lit("Clinic")))
+    within = Window.partitionBy("territory", "category", "species").orderBy(F.col("monthly_opportunity").desc(), "account_id")
+    assert "note" not in shuffled(ranked)
+    assert ranked.withColumn("_n", F.row_number().over(within)).filter("_n = rank_in_territory").count() == 60
