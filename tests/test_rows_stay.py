@@ -83,3 +83,12 @@ def test_only_what_ranks_lines_is_shuffled(lines):
     within = Window.partitionBy("territory", "category", "species").orderBy(F.col("monthly_opportunity").desc(), "account_id")
     assert "note" not in shuffled(ranked)
     assert ranked.withColumn("_n", F.row_number().over(within)).filter("_n = rank_in_territory").count() == 60
+
+
+def test_territory_counts_come_to_the_recommended_lines(spark, lines):
+    run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": lines})
+    given = {"education_flag": 0, "sample_flag": 0, "share": 0.5}
+    run.lines = lines.select(*(F.col(c) if c in lines.columns else F.lit(given.get(c, "-")).alias(c)
+                               for c in actions.CLASSIFIED_COLUMNS if c != "classification"))
+    assert "status" not in shuffled(run.recommendations)
+    assert {tuple(r) for r in run.recommendations.select("accounts", "sampled_accounts").collect()} == {(10, 0)}
