@@ -85,6 +85,15 @@ def test_only_what_ranks_lines_is_shuffled(lines):
     assert ranked.withColumn("_n", F.row_number().over(within)).filter("_n = rank_in_territory").count() == 60
 
 
+def test_territories_are_counted_from_their_accounts(lines):
+    rows = lines.selectExpr("*", "INT(note = 3) AS education_flag", "INT(account_id = 3) AS sample_flag")
+    counts = actions.territory_account_counts(rows)
+    summary = actions.territory_plan_summary(rows)
+    assert "account_id" not in shuffled(counts) | shuffled(summary)
+    assert {tuple(r) for r in counts.collect()} == {("north", 10, 0), ("south", 10, 1)}
+    assert {tuple(r)[:6] for r in summary.collect()} == {("north", 10, 30, 0, 0, 0), ("south", 10, 30, 1, 1, 1)}
+
+
 def test_territory_counts_come_to_the_recommended_lines(spark, lines):
     run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": lines})
     given = {"education_flag": 0, "sample_flag": 0, "share": 0.5}
