@@ -101,3 +101,11 @@ def test_territory_counts_come_to_the_recommended_lines(spark, lines):
                                for c in actions.CLASSIFIED_COLUMNS if c != "classification"))
     assert "status" not in shuffled(run.recommendations)
     assert {tuple(r) for r in run.recommendations.select("accounts", "sampled_accounts").collect()} == {(10, 0)}
+
+
+def test_the_stored_report_is_audited_by_clinic(spark, lines):
+    run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": lines})
+    run.report = lines.withColumnRenamed("account_id", "clinic_id")
+    per_clinic = run.stored_report.groupBy("clinic_id").count()
+    assert shuffled(per_clinic) == set()
+    assert {r["count"] for r in per_clinic.collect()} == {3}
