@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldplan.functions.joins import join_on
+from fieldplan.functions.joins import join_on, join_within
 from fieldplan.functions.numeric import half_up
 from fieldplan.functions.ranking import group_percentiles
 
@@ -205,7 +205,7 @@ def _paired(current: DataFrame, base: DataFrame, key, columns):
     shared = [c for c in columns if c in current.columns and c in base.columns]
     cur = current.select(*key, *[F.col(c).alias(f"cur_{c}") for c in shared])
     bas = base.select(*key, *[F.col(c).alias(f"base_{c}") for c in shared])
-    pairs = join_on(cur, bas, list(key), "inner")
+    pairs = join_within(cur, bas, key[0], list(key[1:]), "inner")
     changed = {}
     for c in shared:
         a, b = F.col(f"cur_{c}"), F.col(f"base_{c}")

@@ -94,6 +94,14 @@ def test_territories_are_counted_from_their_accounts(lines):
     assert {tuple(r)[:6] for r in summary.collect()} == {("north", 10, 30, 0, 0, 0), ("south", 10, 30, 1, 1, 1)}
 
 
+def test_reports_are_compared_within_their_clinic(lines):
+    report = lines.select(F.col("account_id").alias("clinic_id"), F.col("category").alias("disease_category"), "species", F.lit("A").alias("clinic_tier"))
+    current, base = (stored_by(report, "clinic_id", name, 4) for name in ("current", "base"))
+    changed = audit.diff_columns(current, base.withColumn("clinic_tier", F.when(F.col("clinic_id") == 3, "B").otherwise("A")))
+    assert "clinic_tier" not in shuffled(changed)
+    assert [(r.column_name, r.changed) for r in changed.collect()] == [("clinic_tier", 3)]
+
+
 def test_territory_counts_come_to_the_recommended_lines(spark, lines):
     run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": lines})
     given = {"education_flag": 0, "sample_flag": 0, "share": 0.5}
