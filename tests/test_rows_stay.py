@@ -102,6 +102,14 @@ def test_reports_are_compared_within_their_clinic(lines):
     assert [(r.column_name, r.changed) for r in changed.collect()] == [("clinic_tier", 3)]
 
 
+def test_imported_extracts_are_stored_with_zstd(spark, tmp_path):
+    schema = SCHEMAS["prior_pool"]
+    spark.createDataFrame([(1, 0, 1)], schema).write.option("header", True).csv(f"{tmp_path}/prior_pool.csv")
+    imported = import_csv(spark, str(tmp_path), ["prior_pool"])["prior_pool"]
+    assert [tuple(r) for r in imported.collect()] == [(1, 0, 1)]
+    assert all(".zstd." in name for name in imported.inputFiles())
+
+
 def test_territory_counts_come_to_the_recommended_lines(spark, lines):
     run = PlanRun(spark, "", date(2026, 11, 4), tables={"sales_spine": lines})
     given = {"education_flag": 0, "sample_flag": 0, "share": 0.5}
